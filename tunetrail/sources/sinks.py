@@ -38,9 +38,16 @@ def write_listens(
     partition_by: tuple[str, ...] = ("date",),
     mode: str = "replace",
 ) -> None:
-    """Writes plays by UTC date; "replace" rewrites only the days present in df."""
-    dated = df.select("username", "artist", "title", "start_song").withColumns(
-        utc_date_parts("start_song")
+    """Writes plays by UTC date; "replace" rewrites only the days present in df.
+
+    Rows are range-partitioned on start_song first, so each task writes a
+    contiguous stretch of time to a few day folders instead of every task
+    writing a small file into every day.
+    """
+    dated = (
+        df.select("username", "artist", "title", "start_song")
+        .repartitionByRange("start_song")
+        .withColumns(utc_date_parts("start_song"))
     )
     writer = dated.write.partitionBy(*partition_by)
     if mode == "replace":
