@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunetrail.operators import catalog as cat
 from tunetrail.operators import graph, pages, playlog
@@ -179,7 +180,7 @@ def validate_listens(spark: SparkSession, tables_dir: str, out: str | None = Non
     clean = read_listens(spark, f"{target}/clean").select(*playlog.PLAY_COLUMNS).withColumn(
         "problem", F.lit(None).cast("string")
     )
-    held = spark.read.schema(schemas.LISTENS.add("problem", "string")).parquet(f"{target}/quarantine")
+    held = spark.read.schema(schemas.with_field(schemas.LISTENS, "problem", T.StringType())).parquet(f"{target}/quarantine")
     return clean.unionByName(held)
 
 

@@ -92,6 +92,11 @@ SESSIONS = T.StructType(
     ]
 )
 
+def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of schema with one more field; the shared schemas are never changed."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
+
+
 TABLES = {
     "listens": LISTENS,
     "play_pages": PLAY_PAGES,
