@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tunetrail.functions import epoch_of, parse_day, utc_date
 from tunetrail.operators.periods import filter_period
 
-# Chart order: most plays first, then artist and title in byte order, nulls first.
-CHART_ORDER = [F.desc("count"), F.asc_nulls_first("artist"), F.asc_nulls_first("title")]
+
+def chart_order() -> list:
+    """Chart order: most plays first, then artist and title in byte order, nulls first."""
+    return [F.desc("count"), F.asc_nulls_first("artist"), F.asc_nulls_first("title")]
 
 
 def track_play_counts(plays: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def track_play_counts(plays: DataFrame) -> DataFrame:
 
 def top_tracks(counts: DataFrame, k: int = 20) -> DataFrame:
     """The first k tracks in chart order."""
-    return counts.orderBy(*CHART_ORDER).limit(k)
+    return counts.orderBy(*chart_order()).limit(k)
 
 
 def track_chart(listens: DataFrame, period: str, as_of: str | dt.date, k: int = 20) -> DataFrame:
@@ -39,7 +41,7 @@ def track_chart(listens: DataFrame, period: str, as_of: str | dt.date, k: int =
 def ranked_chart(listens: DataFrame, period: str, as_of: str | dt.date, k: int = 20) -> DataFrame:
     """track_chart with its rank 1..k."""
     top = track_chart(listens, period, as_of, k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*CHART_ORDER)))
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*chart_order())))
 
 
 def top_artists(listens: DataFrame, period: str, as_of: str | dt.date, k: int = 20) -> DataFrame:
@@ -85,7 +87,7 @@ def weekly_charts(listens: DataFrame, first: str | dt.date, last: str | dt.date,
         "as_of", F.explode(F.sequence(first_run, last_run, F.expr("interval 1 day")))
     )
     weekly = spread.groupBy("as_of", "artist", "title").agg(F.sum("count").alias("count"))
-    w = Window.partitionBy("as_of").orderBy(*CHART_ORDER)
+    w = Window.partitionBy("as_of").orderBy(*chart_order())
     ranked = weekly.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("as_of", F.col("rank").cast("int"), "artist", "title", "count")
 

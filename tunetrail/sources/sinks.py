@@ -86,6 +86,9 @@ def write_report(
     writer.mode("overwrite" if mode == "replace" else mode).csv(target)
 
 
+_EMPTY = "\u0000"
+
+
 def read_report(spark: SparkSession, path: str, schema, partition_columns: dict) -> DataFrame:
     """Reads a report back; partition folder values come back as written."""
     from pyspark.sql import types as T
@@ -97,8 +100,13 @@ def read_report(spark: SparkSession, path: str, schema, partition_columns: dict)
         spark.read.schema(T.StructType(fields))
         .options(**REPORT_OPTIONS)
         .option("multiLine", "true")
+        .option("emptyValue", _EMPTY)
         .csv(path)
     )
+    # A quoted empty field is the empty string; a bare one is null.
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            df = df.withColumn(f.name, F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)))
     # An empty partition value is stored as the default partition, read as null.
     for name, typ in partition_columns.items():
         if isinstance(typ, T.StringType):
