@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL, checked against brute force in Python,
+"""Queries without exact expected-result SQL, checked against brute force in Python,
 stated error bounds, held-out accuracy, or laws."""
 
 from __future__ import annotations
@@ -9,10 +9,12 @@ from collections import Counter, defaultdict, deque
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from tunetrail.operators import taste
+from tunetrail.operators import recommend, taste
+from tunetrail.operators.catalog import with_keys
 from tunetrail.operators.catalog import KEY
 from tunetrail.plans import approx, charts, genres, graph, models, sessions
 from tunetrail.plans.sql import duck_fold
@@ -163,9 +165,37 @@ def test_duck_fold_matches_spark_lower_on_every_stored_name(spark, sf01):
     [(charts, "track_chart_all"), (charts, "user_top_tracks"), (genres, "genre_plays_weekly"),
      (sessions, "listening_sessions"), (genres, "unmatched_plays")],
 )
-def test_odd_rows_match_reference_sql(spark, module, query):
+def test_odd_rows_match_expected_sql(spark, module, query):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     con = duckdb.connect()
     for t in ["listens", "catalog", "friends", "track_info", "play_pages", "ingest_state"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
     assert_same_rows(getattr(module, query)(spark, odd), con, getattr(module, f"{query.upper()}_SQL"))
+
+
+def test_recommendations_hold_out_at_least_as_well_as_popularity(spark, sf01):
+    named = read_table(spark, sf01, "listens").filter(F.col("artist").isNotNull() & F.col("title").isNotNull())
+    keyed = with_keys(named)
+    latest = Window.partitionBy("username").orderBy(F.desc("start_song"), *KEY)
+    size = F.count("*").over(Window.partitionBy("username"))
+    ranked = keyed.withColumn("r", F.row_number().over(latest)).withColumn("n", size)
+    cut = F.ceil(F.col("n") * 0.1)
+    held = ranked.filter(F.col("r") <= cut).select("username", *KEY).distinct()
+    train = ranked.filter(F.col("r") > cut).groupBy("username", *KEY).agg(F.count("*").alias("plays"))
+
+    def hit_share(recs):
+        users = recs.select("username").distinct().count()
+        return recs.join(held, ["username", *KEY]).select("username").distinct().count() / users
+
+    assert hit_share(recommend.recommend_tracks(train)) >= hit_share(recommend.popular_unheard(train))
+
+
+def test_recommendations_are_ten_unheard_distinct_tracks(spark, sf01):
+    recs = models.track_recommendations(spark, sf01)
+    plays = taste.played_keys(read_table(spark, sf01, "listens"))
+    eligible = plays.groupBy("username").agg(F.sum("plays").alias("n")).filter(F.col("n") >= 20)
+    assert recs.join(plays, ["username", *KEY]).isEmpty()
+    per_user = {r.username: (r.c, r.d, r.top) for r in recs.groupBy("username").agg(
+        F.count("*").alias("c"), F.count_distinct(*KEY).alias("d"), F.max("rank").alias("top")).collect()}
+    assert set(per_user) == {r.username for r in eligible.collect()}
+    assert all(c == d == top == 10 for c, d, top in per_user.values())

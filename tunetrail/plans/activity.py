@@ -63,7 +63,7 @@ def first_listen_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.groupBy("cohort_week", offset).agg(F.count("*").alias("listeners"))
 
 
-# ---- DuckDB reference SQL ------------------------------------------------------
+# ---- DuckDB SQL of the expected results ------------------------------------------------------
 
 _D = duck_date("start_song")
 

@@ -167,7 +167,7 @@ def write_checkpoint(
     return spark.read.text(target)
 
 
-# ---- DuckDB reference SQL ------------------------------------------------------
+# ---- DuckDB SQL of the expected results ------------------------------------------------------
 
 _ENTRIES = """
 SELECT username, struct_extract(entry, 'artist') AS artist, struct_extract(entry, 'title') AS title,

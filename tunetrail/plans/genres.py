@@ -99,7 +99,7 @@ def artist_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- DuckDB reference SQL ------------------------------------------------------
+# ---- DuckDB SQL of the expected results ------------------------------------------------------
 
 _MATCHED = duck_matched_plays(REPORT_DAY)
 _D = duck_date("start_song")

@@ -184,7 +184,7 @@ def validate_listens(spark: SparkSession, tables_dir: str, out: str | None = Non
     return clean.unionByName(held)
 
 
-# ---- DuckDB reference SQL ------------------------------------------------------
+# ---- DuckDB SQL of the expected results ------------------------------------------------------
 
 _PLAY_LOG = """
 SELECT username, artist, title, start_song,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.operators import genres, taste
+from tunetrail.operators import genres, recommend, taste
 from tunetrail.plans.charts import REPORT_DAY
 from tunetrail.plans.genres import run_catalog
 from tunetrail.sources import read_table
@@ -24,3 +24,8 @@ def listener_taste_clusters(
     top = shares.groupBy("genre").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), "genre").limit(vocabulary)
     names = [r["genre"] for r in top.collect()]
     return taste.taste_clusters(shares.select("username", "genre", "share"), names, k)
+
+
+def track_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Ten unheard tracks for every listener with at least 20 plays, by artist affinity and popularity."""
+    return recommend.recommend_from_listens(read_table(spark, tables_dir, "listens"), k)

@@ -1,8 +1,8 @@
-"""Pieces shared by the DuckDB reference SQL of the plans.
+"""Pieces shared by the DuckDB SQL of the expected results of the plans.
 
 DuckDB's lower() maps every capital sigma to a medial sigma and dotted
 capital I to a plain i, whereas the library folds with Spark's full Unicode
-lower-casing. The reference SQL therefore applies those two rules first.
+lower-casing. The expected-result SQL therefore applies those two rules first.
 """
 
 from __future__ import annotations
