@@ -205,3 +205,15 @@ def test_report_round_trip_keeps_awkward_values(spark):
     back = read_report(spark, root, schema, {"data": T.DateType(), "genre": T.StringType()})
     got = [(r.title, r["count"], r.genre) for r in back.collect()]
     assert sorted(rows, key=str) == sorted(got, key=str)
+
+
+def test_co_listened_pairs_do_not_depend_on_block_size(spark, sf01):
+    from tunetrail.plans.genres import run_catalog
+    from tunetrail.sources import read_table
+
+    intervals = sessions.play_intervals(read_table(spark, sf01, "listens"), run_catalog(spark, sf01))
+    kept = sessions.kept_sessions(intervals)
+    whole = sessions.co_listened_tracks(kept)
+    split = sessions.co_listened_tracks(kept, block_size=2)
+    assert whole.count() > 0
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()

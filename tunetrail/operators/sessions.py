@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions import SECONDS_PER_DAY
 from tunetrail.operators.genres import join_catalog
+from tunetrail.sources.storage import reliable_checkpoint
 
 ORDER = ["start_song", "artist", "title"]
 INTERVAL_COLUMNS = ["username", "title", "start_song", "end_song", "artist", "duration"]
@@ -52,14 +53,7 @@ def play_gaps(intervals: DataFrame, bucket_seconds: int = SECONDS_PER_DAY) -> Da
 
     Negative values are overlaps. Also keeps the helper column `bucket`.
     """
-    s = F.col("start_song")
-    rows = intervals.withColumn("bucket", ((s - F.pmod(s, F.lit(bucket_seconds))) / bucket_seconds).cast("long"))
-    rows = rows.withColumn("prev_end", F.lag("end_song").over(_in_bucket()))
-    ends = rows.groupBy(*BUCKET).agg(F.max_by("end_song", F.struct(*ORDER)).alias("last_end"))
-    carried = ends.select(*BUCKET, F.lag("last_end").over(_over_buckets()).alias("carried_end"))
-    joined = rows.join(carried, BUCKET)
-    gap = F.col("start_song") - F.coalesce(F.col("prev_end"), F.col("carried_end"))
-    return joined.withColumn("start_after", gap).drop("prev_end", "carried_end")
+    return sessionize(intervals, bucket_seconds=bucket_seconds).select(*INTERVAL_COLUMNS, "bucket", "start_after")
 
 
 def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
@@ -70,45 +64,65 @@ def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int =
     `paired_without_first` is the same after each listener's first play is
     removed. Both are decided from neighbours: a session has two plays exactly
     when one of its plays continues the one before.
+
+    One window pass per (listener, bucket) gives every gap but the first of
+    the bucket, the breaks among them and the next gap. One row per bucket
+    (first start, last end, break and zero counts) then yields, per listener
+    in bucket order, the first gap of each bucket, the breaks before it and
+    the gap after its last play; joining that back completes every row.
     """
-    gaps = play_gaps(intervals, bucket_seconds)
-    sa = F.col("start_after")
-    gaps = gaps.withColumn("brk", (sa.isNotNull() & ~sa.between(-tolerance, tolerance)).cast("int"))
+    s = F.col("start_song")
+
+    def within(c):
+        return c.isNotNull() & c.between(-tolerance, tolerance)
+
+    rows = intervals.withColumn("bucket", ((s - F.pmod(s, F.lit(bucket_seconds))) / bucket_seconds).cast("long"))
     w = _in_bucket()
-    rows = gaps.withColumns(
+    rows = rows.withColumn("inner_gap", s - F.lag("end_song").over(w))
+    rows = rows.withColumn("ibrk", (F.col("inner_gap").isNotNull() & ~within(F.col("inner_gap"))).cast("int"))
+    rows = rows.withColumns(
         {
-            "local": F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "next_local_gap": F.lead("start_after").over(w),
+            "ilocal": F.sum("ibrk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "next_local_gap": F.lead("inner_gap").over(w),
         }
     )
     per = rows.groupBy(*BUCKET).agg(
-        F.sum("brk").alias("breaks"),
-        F.count_if(F.col("local") == 0).alias("zeros"),
-        F.min_by("start_after", F.struct(*ORDER)).alias("first_gap"),
+        F.min("start_song").alias("first_start"),
+        F.max_by("end_song", F.struct(*ORDER)).alias("last_end"),
+        F.sum("ibrk").alias("inner_breaks"),
+        F.count_if(F.col("ilocal") == 0).alias("inner_zeros"),
     )
     ub = _over_buckets()
+    per = per.withColumn("first_gap", F.col("first_start") - F.lag("last_end").over(ub))
+    per = per.withColumn("first_brk", (F.col("first_gap").isNotNull() & ~within(F.col("first_gap"))).cast("int"))
     per = per.withColumns(
         {
             "offset": F.coalesce(
-                F.sum("breaks").over(ub.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")
+                F.sum(F.col("first_brk") + F.col("inner_breaks")).over(ub.rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0).cast("long"),
             ),
-            "following_gap": F.lead("first_gap").over(ub),
+            "following_gap": F.lead("first_start").over(ub) - F.col("last_end"),
         }
     )
+    zeros = F.when(F.col("first_brk") == 0, F.col("inner_zeros")).otherwise(0)
     per = per.withColumn(
-        "size0",
-        F.sum(F.when(F.col("offset") == 0, F.col("zeros")).otherwise(0)).over(Window.partitionBy("username")),
-    ).select(*BUCKET, "offset", "following_gap", "size0")
+        "size0", F.sum(F.when(F.col("offset") == 0, zeros).otherwise(0)).over(Window.partitionBy("username"))
+    ).select(*BUCKET, "first_gap", "first_brk", "offset", "following_gap", "size0")
     out = rows.join(per, BUCKET)
+    sa = F.coalesce(F.col("inner_gap"), F.col("first_gap"))
     next_gap = F.coalesce(F.col("next_local_gap"), F.col("following_gap"))
-    session = (F.col("offset") + F.col("local")).cast("long")
-    continues = sa.isNotNull() & sa.between(-tolerance, tolerance)
-    next_continues = next_gap.isNotNull() & next_gap.between(-tolerance, tolerance)
-    paired = continues | next_continues
-    out = out.withColumns({"next_gap": next_gap, "session": session, "paired": paired})
+    out = out.withColumns(
+        {
+            "start_after": sa,
+            "next_gap": next_gap,
+            "session": (F.col("offset") + F.col("first_brk") + F.col("ilocal")).cast("long"),
+            "paired": within(sa) | within(next_gap),
+        }
+    )
     return out.withColumn(
         "paired_without_first",
-        sa.isNotNull() & F.when(F.col("session") == 0, F.col("size0") >= 3).otherwise(F.col("paired")),
+        F.col("start_after").isNotNull()
+        & F.when(F.col("session") == 0, F.col("size0") >= 3).otherwise(F.col("paired")),
     )
 
 
@@ -217,19 +231,37 @@ def session_length_quantiles(kept: DataFrame, quantiles=(0.5, 0.9, 0.99), accura
     return qs.select(F.inline(pairs)).select(F.col("q"), F.col("plays").cast("long"))
 
 
-def co_listened_tracks(kept: DataFrame, min_sessions: int = 5) -> DataFrame:
+def co_listened_tracks(kept: DataFrame, min_sessions: int = 5, block_size: int = 256) -> DataFrame:
     """Pairs of catalog tracks held together by at least min_sessions kept sessions.
 
     Tracks in fewer than min_sessions sessions cannot be part of such a pair
-    and are removed before pairing; each session then pairs its distinct
+    and are removed before pairing. Each session then pairs its distinct
     remaining tracks, ordered so (artist_a, title_a) < (artist_b, title_b).
+    A session with more than block_size such tracks is split into blocks by
+    a hash of the track, and every pair of blocks is joined as its own group,
+    so a very long session is paired by many tasks, never by one.
     """
-    members = kept.select("username", "session", "artist", "title").distinct()
+    session = ["username", "session"]
+    members = kept.select(*session, "artist", "title").distinct()
     frequent = members.groupBy("artist", "title").agg(F.count("*").alias("n")).filter(F.col("n") >= min_sessions)
     members = members.join(frequent.select("artist", "title"), ["artist", "title"], "left_semi")
-    a = members.select("username", "session", F.col("artist").alias("artist_a"), F.col("title").alias("title_a"))
-    b = members.select("username", "session", F.col("artist").alias("artist_b"), F.col("title").alias("title_b"))
-    pairs = a.join(b, ["username", "session"]).filter(
+    # Used three times below; materialised once so the sessions are not recomputed.
+    members = reliable_checkpoint(members.sparkSession, members)
+    sizes = members.groupBy(*session).agg(F.count("*").alias("n"))
+    members = members.join(sizes, session).withColumn(
+        "blocks", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int")
+    )
+    members = members.withColumn("blk", F.pmod(F.xxhash64("artist", "title"), F.col("blocks")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = members.select(
+        *session, F.col("blk").alias("blk_a"), others.alias("blk_b"),
+        F.col("artist").alias("artist_a"), F.col("title").alias("title_a"),
+    )
+    b = members.select(
+        *session, others.alias("blk_a"), F.col("blk").alias("blk_b"),
+        F.col("artist").alias("artist_b"), F.col("title").alias("title_b"),
+    )
+    pairs = a.join(b, [*session, "blk_a", "blk_b"]).filter(
         F.struct("artist_a", "title_a") < F.struct("artist_b", "title_b")
     )
     counted = pairs.groupBy("artist_a", "title_a", "artist_b", "title_b").agg(F.count("*").alias("sessions"))
