@@ -14,11 +14,12 @@ import time
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.functions import first_tag, fold
 from tunetrail.functions.columns import NO_GENRE
+from tunetrail.operators.numbering import number_rows
 from tunetrail.sources import schemas
 
 KEY = ["artist_key", "title_key"]
@@ -115,30 +116,13 @@ def build_catalog(keys: DataFrame, track_info: DataFrame) -> DataFrame:
 def index_tracks(listens: DataFrame, partitions: int | None = None) -> DataFrame:
     """Numbers distinct exact (artist, title) 1..n by artist then title; total = n.
 
-    Instead of one global window, tracks are range-partitioned in key order;
-    each partition numbers its rows locally and adds the number of rows of the
-    partitions before it (a table with one row per partition).
+    The numbering runs over range partitions in key order rather than in one
+    global window (see tunetrail.operators.numbering).
     """
     tracks = listens.select("artist", "title").distinct()
-    ordered = (
-        tracks.repartitionByRange(*(p for p in [partitions] if p), F.asc_nulls_first("artist"), F.asc_nulls_first("title"))
-        .withColumn("part", F.spark_partition_id())
-    )
-    local = ordered.withColumn(
-        "local",
-        F.row_number().over(
-            Window.partitionBy("part").orderBy(F.asc_nulls_first("artist"), F.asc_nulls_first("title"))
-        ),
-    )
-    sizes = ordered.groupBy("part").agg(F.count("*").alias("n"))
-    offsets = sizes.select(
-        "part",
-        (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"),
-        F.sum("n").over(Window.partitionBy()).alias("total"),
-    )
-    return local.join(F.broadcast(offsets), "part").select(
-        "artist", "title", (F.col("offset") + F.col("local")).cast("int").alias("index"), "total"
-    )
+    order = [F.asc_nulls_first("artist"), F.asc_nulls_first("title")]
+    numbered = number_rows(tracks, order, "index", partitions, count_name="total")
+    return numbered.select("artist", "title", F.col("index").cast("int"), "total")
 
 
 def repair_snapshot(snapshot: DataFrame) -> DataFrame:

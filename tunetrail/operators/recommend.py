@@ -20,29 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.operators.catalog import KEY
+from tunetrail.operators.numbering import number_rows
 from tunetrail.operators.taste import played_keys
 
 DEFAULT_PRIOR = 1.0
 
 
 def _ranked(candidates: DataFrame, by: list[str]) -> DataFrame:
-    """Candidates numbered by popularity within each group of `by` (all if empty)."""
-    w = Window.partitionBy(*by).orderBy(F.desc("total"), *[F.asc(c) for c in KEY]) if by else None
-    if w is None:
-        # One ranked list of every candidate: ranks come from a range-sorted
-        # numbering rather than a single-task window.
-        ordered = candidates.repartitionByRange(F.desc("total"), *[F.asc(c) for c in KEY]).withColumn(
-            "part", F.spark_partition_id()
-        )
-        local = ordered.withColumn(
-            "local", F.row_number().over(Window.partitionBy("part").orderBy(F.desc("total"), *[F.asc(c) for c in KEY]))
-        )
-        sizes = ordered.groupBy("part").agg(F.count("*").alias("n"))
-        offsets = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"))
-        return local.join(F.broadcast(offsets), "part").withColumn("pos", F.col("offset") + F.col("local")).drop(
-            "part", "local", "offset"
-        )
-    return candidates.withColumn("pos", F.row_number().over(w))
+    """Candidates numbered by popularity (`pos`) within each group of `by`, or overall."""
+    order = [F.desc("total"), *[F.asc(c) for c in KEY]]
+    if not by:
+        return number_rows(candidates, order)
+    return candidates.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def recommend_tracks(

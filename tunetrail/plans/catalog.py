@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetrail.functions import parse_day
 from tunetrail.operators import catalog as cat
 from tunetrail.operators import pages
 from tunetrail.plans.sql import duck_fold
@@ -21,11 +22,10 @@ from tunetrail.sources import (
     read_state_day,
     read_table,
     run_dir,
+    schemas,
     write_catalog,
-    write_checkpoint as store_checkpoint,
 )
-from tunetrail.sources import schemas
-from tunetrail.functions import parse_day
+from tunetrail.sources import write_checkpoint as store_checkpoint
 
 # Default run day of an ingestion: the day after the fetched window.
 INGEST_DAY = "2026-01-31"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunetrail.functions import parse_day
 from tunetrail.operators import catalog as cat
 from tunetrail.operators import graph, pages, playlog
 from tunetrail.plans.catalog import _ENTRIES, _HI, _LO, INGEST_DAY
@@ -67,7 +68,9 @@ def ingest(
     """Runs one daily ingestion into the store at root.
 
     history, if given, is play history kept outside the store (an older
-    log); the store's own play log is always part of the history.
+    log); the store's own play log is always part of the history. Users
+    whose pages failed are stored under failed_users/data=<run day>, so a
+    later replay of those days can pick them up.
     """
     listens_path, catalog_path, state_path = f"{root}/listens", f"{root}/catalog", f"{root}/ingest_state"
     last = read_checkpoint(spark, state_path)
@@ -83,6 +86,7 @@ def ingest(
     snapshot = cat.build_catalog(cat.track_keys(batch, past), track_info)
     write_catalog(snapshot, catalog_path, as_of)
     write_listens(batch, listens_path)
+    failed.write.mode("overwrite").parquet(f"{root}/failed_users/data={parse_day(as_of).isoformat()}")
     write_checkpoint(spark, state_path, as_of)
     return IngestResult(lo, hi, users, failed, listens_path, catalog_path, state_path)
 

@@ -74,14 +74,17 @@ def write_report(
 ) -> None:
     """Writes a report as pipe-delimited CSV with a header under data=<run day>.
 
-    Extra partition columns (such as genre) become folders below it; each
-    partition is written by the tasks that hold it, never funnelled into one.
+    Extra partition columns (such as genre) become folders below it. Rows are
+    range-partitioned on those columns and the first other column, so each
+    task writes a few folders and a large folder is split over several tasks
+    instead of being funnelled into one.
     """
     d = parse_day(as_of)
     target = _partition_path(path, [("data", d.isoformat())])
     writer = df.write.options(**REPORT_OPTIONS)
     if partition_by:
-        df = df.repartition(*partition_by)
+        rest = [c for c in df.columns if c not in partition_by][:1]
+        df = df.repartitionByRange(*partition_by, *rest)
         writer = df.write.options(**REPORT_OPTIONS).partitionBy(*partition_by)
     writer.mode("overwrite" if mode == "replace" else mode).csv(target)
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the play log and history pages."""
