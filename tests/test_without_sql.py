@@ -16,7 +16,7 @@ from conftest import assert_same_rows
 from tunetrail.operators import recommend, taste
 from tunetrail.operators.catalog import with_keys
 from tunetrail.operators.catalog import KEY
-from tunetrail.plans import approx, charts, genres, graph, models, sessions
+from tunetrail.plans import approx, catalog, charts, genres, graph, models, sessions
 from tunetrail.plans.sql import duck_fold
 from tunetrail.sources import read_table
 
@@ -163,7 +163,8 @@ def test_duck_fold_matches_spark_lower_on_every_stored_name(spark, sf01):
 @pytest.mark.parametrize(
     "module,query",
     [(charts, "track_chart_all"), (charts, "user_top_tracks"), (genres, "genre_plays_weekly"),
-     (sessions, "listening_sessions"), (genres, "unmatched_plays")],
+     (sessions, "listening_sessions"), (genres, "unmatched_plays"), (catalog, "catalog_changes"),
+     (catalog, "upsert_catalog"), (catalog, "build_catalog"), (sessions, "repeat_listens")],
 )
 def test_odd_rows_match_expected_sql(spark, module, query):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

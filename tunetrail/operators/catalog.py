@@ -152,14 +152,30 @@ def repair_snapshot(snapshot: DataFrame) -> DataFrame:
     return _pick(with_keys(fixed), order, ["title", "artist", "genre", "duration", "lookup_ok"])
 
 
+def _full_outer_on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Full outer join on the folded keys, null-safe: a null name is a value here,
+    as it is when rows are grouped by key."""
+    lk = left.withColumnsRenamed({c: f"l_{c}" for c in KEY})
+    rk = right.withColumnsRenamed({c: f"r_{c}" for c in KEY})
+    cond = F.col("l_artist_key").eqNullSafe(F.col("r_artist_key")) & F.col("l_title_key").eqNullSafe(F.col("r_title_key"))
+    both = lk.join(rk, cond, "full_outer")
+    present = F.col("present_l")
+    keys = {c: F.when(present, F.col(f"l_{c}")).otherwise(F.col(f"r_{c}")) for c in KEY}
+    return both.withColumns(keys).drop(*[f"l_{c}" for c in KEY], *[f"r_{c}" for c in KEY])
+
+
 def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Folded keys added, removed or changed (genre, duration or lookup_ok) between two catalogs."""
-    o = with_keys(old).select(*KEY, *[F.col(c).alias(f"old_{c}") for c in ("genre", "duration", "lookup_ok")])
-    n = with_keys(new).select(*KEY, *[F.col(c).alias(f"new_{c}") for c in ("genre", "duration", "lookup_ok")])
-    both = o.join(n, KEY, "full_outer").withColumn(
+    o = with_keys(old).select(
+        *KEY, F.lit(True).alias("present_l"), *[F.col(c).alias(f"old_{c}") for c in ("genre", "duration", "lookup_ok")]
+    )
+    n = with_keys(new).select(
+        *KEY, F.lit(True).alias("present_r"), *[F.col(c).alias(f"new_{c}") for c in ("genre", "duration", "lookup_ok")]
+    )
+    both = _full_outer_on_keys(o, n).withColumn(
         "change",
-        F.when(F.col("old_lookup_ok").isNull(), F.lit("added"))
-        .when(F.col("new_lookup_ok").isNull(), F.lit("removed"))
+        F.when(F.col("present_l").isNull(), F.lit("added"))
+        .when(F.col("present_r").isNull(), F.lit("removed"))
         .when(
             ~F.col("old_genre").eqNullSafe(F.col("new_genre"))
             | ~F.col("old_duration").eqNullSafe(F.col("new_duration"))
@@ -176,16 +192,17 @@ def merge_snapshot(current: DataFrame | None, snapshot: DataFrame, day: dt.date)
     """Merges one repaired snapshot into the current catalog.
 
     A good lookup inserts or replaces; a failed lookup only inserts a key
-    that is not known yet. `updated` is the day of the kept row.
+    that is not known yet. `updated` is the day of the kept row. Keys match
+    null-safe.
     """
     snap = with_keys(snapshot).withColumn("updated", F.lit(day))
     cols = ["title", "artist", "genre", "duration", "lookup_ok", "updated"]
     if current is None:
         return snap.select(*cols)
-    cur = with_keys(current).select(*KEY, *[F.col(c).alias(f"c_{c}") for c in cols])
-    s = snap.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in cols])
-    both = cur.join(s, KEY, "full_outer")
-    take_new = F.col("s_lookup_ok").isNotNull() & (F.col("s_lookup_ok") | F.col("c_lookup_ok").isNull())
+    cur = with_keys(current).select(*KEY, F.lit(True).alias("present_l"), *[F.col(c).alias(f"c_{c}") for c in cols])
+    s = snap.select(*KEY, F.lit(True).alias("present_r"), *[F.col(c).alias(f"s_{c}") for c in cols])
+    both = _full_outer_on_keys(cur, s)
+    take_new = F.col("present_r").isNotNull() & (F.col("s_lookup_ok") | F.col("present_l").isNull())
     return both.select(*[F.when(take_new, F.col(f"s_{c}")).otherwise(F.col(f"c_{c}")).alias(c) for c in cols])
 
 

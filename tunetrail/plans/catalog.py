@@ -256,13 +256,14 @@ REPAIR_CATALOG_SNAPSHOT_SQL = f"""
 SELECT title, artist, genre, duration, lookup_ok FROM ({_repaired_sql("date = DATE '2026-01-24'")})"""
 
 CATALOG_CHANGES_SQL = f"""
-SELECT coalesce(o.artist_key, n.artist_key) AS artist_key, coalesce(o.title_key, n.title_key) AS title_key,
-       CASE WHEN o.artist_key IS NULL THEN 'added' WHEN n.artist_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+SELECT CASE WHEN o.date IS NULL THEN n.artist_key ELSE o.artist_key END AS artist_key,
+       CASE WHEN o.date IS NULL THEN n.title_key ELSE o.title_key END AS title_key,
+       CASE WHEN o.date IS NULL THEN 'added' WHEN n.date IS NULL THEN 'removed' ELSE 'changed' END AS change,
        o.genre AS old_genre, n.genre AS new_genre, o.duration AS old_duration, n.duration AS new_duration
 FROM ({_repaired_sql("date = DATE '2026-01-23'")}) o
 FULL OUTER JOIN ({_repaired_sql("date = DATE '2026-01-24'")}) n
-  ON o.artist_key = n.artist_key AND o.title_key = n.title_key
-WHERE o.artist_key IS NULL OR n.artist_key IS NULL
+  ON o.artist_key IS NOT DISTINCT FROM n.artist_key AND o.title_key IS NOT DISTINCT FROM n.title_key
+WHERE o.date IS NULL OR n.date IS NULL
    OR o.genre <> n.genre OR o.duration <> n.duration OR o.lookup_ok <> n.lookup_ok"""
 
 UPSERT_CATALOG_SQL = f"""
