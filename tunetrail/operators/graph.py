@@ -112,21 +112,28 @@ def friend_influence(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 200,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """(username, rank): PageRank of the directed friend graph.
 
     rank(v) = (1 - d)/N + d * (sum of rank(u)/outdegree(u) over u -> v
     + the rank of nodes without links, spread evenly). Ranks sum to 1.
     Iterates until the largest change is below `tolerance`.
+
+    Each round is computed once and kept in memory; one small action per
+    round reads the rank held by nodes without links (needed by the next
+    round) and the largest change. Each round reads the ranks before it
+    twice, so the plan doubles per round until the lineage is cut; every
+    `checkpoint_every` rounds the ranks are written to the shared folder.
     """
     e = reliable_checkpoint(spark, edges(friends))
     out_degree = e.groupBy("username").agg(F.count("*").alias("deg"))
     vertices = reliable_checkpoint(spark, nodes(friends).join(out_degree, "username", "left"))
     n = vertices.count()
     ranks = vertices.select("username", "deg", F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.filter(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+    kept = None
     for i in range(max_rounds):
-        dangling = ranks.filter(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             e.join(ranks.filter(F.col("deg").isNotNull()), "username")
             .select(F.col("friend").alias("username"), (F.col("rank") / F.col("deg")).alias("c"))
@@ -140,14 +147,18 @@ def friend_influence(
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"),
         )
-        if (i + 1) % checkpoint_every == 0:
-            new = reliable_checkpoint(spark, new)
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            ranks = new.drop("old")
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            ranks = new.drop("old")
+        new = reliable_checkpoint(spark, new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        stats = new.agg(
+            F.sum(F.when(F.col("deg").isNull(), F.col("rank")).otherwise(0.0)).alias("dangling"),
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+        ).first()
+        if kept is not None:
+            kept.unpersist()
+        kept = new
+        ranks = new.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tolerance:
+            break
     return ranks.select("username", "rank")
 
 
