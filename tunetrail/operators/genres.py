@@ -76,11 +76,15 @@ def genre_plays(
     """One row per matched play of a popular genre: (genre, title, count).
 
     The title is spelled as the play has it; count is the genre's total.
+    Genre totals are attached to the catalog rows of the kept genres first,
+    so the plays go through one join on the folded track key and never
+    shuffle on the (heavily skewed) genre.
     """
     plays = filter_period(listens, period, as_of)
     kept = popular_genres(listens, catalog, period, as_of, more_than)
-    matched = join_catalog(plays, catalog)
-    return matched.join(kept, "genre").select("genre", F.col("play_title").alias("title"), "count")
+    kept_tracks = catalog.select(*KEY, "genre").join(kept, "genre")
+    matched = with_keys(plays.select(F.col("title").alias("play_title"), "artist", "title"))
+    return matched.join(kept_tracks, KEY).select("genre", "play_title", "count").withColumnRenamed("play_title", "title")
 
 
 def genre_top_titles(
