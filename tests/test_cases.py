@@ -217,3 +217,19 @@ def test_co_listened_pairs_do_not_depend_on_block_size(spark, sf01):
     split = sessions.co_listened_tracks(kept, block_size=2)
     assert whole.count() > 0
     assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
+
+
+def test_results_do_not_depend_on_row_order_or_partitions(spark, sf01):
+    from tunetrail.plans.genres import run_catalog
+    from tunetrail.sources import read_table
+
+    listens = read_table(spark, sf01, "listens")
+    shuffled = listens.withColumn("_r", F.rand(seed=5)).repartition(13, "_r").sortWithinPartitions("_r").drop("_r")
+    catalog_rows = run_catalog(spark, sf01)
+    for make in (
+        lambda df: sessions.listening_sessions(df, catalog_rows),
+        lambda df: charts.track_chart(df, "monthly", "2026-01-24"),
+        lambda df: charts.user_top_tracks(df),
+    ):
+        a, b = make(listens), make(shuffled)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
