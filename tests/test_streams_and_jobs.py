@@ -100,3 +100,18 @@ def test_ingestion_reruns_and_catch_up_agree(spark, sf01):
     listens = read_table(spark, sf01, "listens")
     assert once.filter(F.col("start_song") >= F.lit(1769817600)).isEmpty()
     assert listens.count() > 0
+
+
+def test_stored_track_keys_give_the_catalog_of_a_full_scan(spark, sf01):
+    from tunetrail.sources import read_catalog
+
+    history = read_table(spark, sf01, "listens")
+    kept_keys = ingestion_plans._new_store(spark, sf01, "ingest")
+    rescanned = ingestion_plans._new_store(spark, sf01, "ingest")
+    for day in ("2026-01-27", "2026-01-31"):
+        inputs = ingestion_plans._inputs(spark, sf01)
+        ingestion_plans.ingest(spark, **inputs, root=kept_keys, as_of=day, history=history)
+        ingestion_plans.ingest(spark, **inputs, root=rescanned, as_of=day, history=history, full_refresh=True)
+    a = read_catalog(spark, f"{kept_keys}/catalog", "2026-01-31")
+    b = read_catalog(spark, f"{rescanned}/catalog", "2026-01-31")
+    assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

@@ -26,6 +26,7 @@ from tunetrail.operators import graph, pages, playlog
 from tunetrail.plans.catalog import _ENTRIES, _HI, _LO, INGEST_DAY
 from tunetrail.plans.graph import DEFAULT_SEEDS, SELECT_USERS_SQL
 from tunetrail.sources import (
+    path_exists,
     read_checkpoint,
     read_listens,
     read_state_day,
@@ -64,6 +65,7 @@ def ingest(
     limit: int = 150,
     max_degree: int = 200,
     history: DataFrame | None = None,
+    full_refresh: bool = False,
 ) -> IngestResult:
     """Runs one daily ingestion into the store at root.
 
@@ -71,6 +73,11 @@ def ingest(
     log); the store's own play log is always part of the history. Users
     whose pages failed are stored under failed_users/data=<run day>, so a
     later replay of those days can pick them up.
+
+    The catalog covers every spelling of the batch and of all history. The
+    spellings are kept in the store (track_keys/as_of=<run day>), so a run
+    reads the previous run's set and adds its batch instead of scanning the
+    whole play log; the first run, or full_refresh, scans the history.
     """
     listens_path, catalog_path, state_path = f"{root}/listens", f"{root}/catalog", f"{root}/ingest_state"
     last = read_checkpoint(spark, state_path)
@@ -81,9 +88,8 @@ def ingest(
     failed = pages.failed_users(play_pages.join(users.select("username"), "username", "left_semi"))
     batch = pages.ingest_window(pages.flatten_play_pages(play_pages, users), lo, hi)
 
-    stored = read_listens(spark, listens_path).select(*playlog.PLAY_COLUMNS)
-    past = stored if history is None else stored.unionByName(history.select(*playlog.PLAY_COLUMNS))
-    snapshot = cat.build_catalog(cat.track_keys(batch, past), track_info)
+    keys = _run_keys(spark, root, batch, listens_path, history, as_of, full_refresh)
+    snapshot = cat.build_catalog(keys, track_info)
     write_catalog(snapshot, catalog_path, as_of)
     write_listens(batch, listens_path)
     failed.write.mode("overwrite").parquet(f"{root}/failed_users/data={parse_day(as_of).isoformat()}")
@@ -91,6 +97,48 @@ def ingest(
     return IngestResult(lo, hi, users, failed, listens_path, catalog_path, state_path)
 
 
+def _run_keys(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    listens_path: str,
+    history: DataFrame | None,
+    as_of: str | dt.date,
+    full_refresh: bool,
+) -> DataFrame:
+    """The track spellings of this run, stored under track_keys/as_of=<day> and read back."""
+    day = parse_day(as_of)
+    keys_root = f"{root}/track_keys"
+    earlier = [] if full_refresh else _stored_key_days(spark, keys_root, day)
+    if earlier:
+        previous = spark.read.schema("artist string, title string").parquet(f"{keys_root}/as_of={earlier[-1].isoformat()}")
+        keys = cat.track_keys(batch, previous)
+    else:
+        stored = read_listens(spark, listens_path).select(*playlog.PLAY_COLUMNS)
+        past = stored if history is None else stored.unionByName(history.select(*playlog.PLAY_COLUMNS))
+        keys = cat.track_keys(batch, past)
+    target = f"{keys_root}/as_of={day.isoformat()}"
+    keys.write.mode("overwrite").parquet(target)
+    return spark.read.schema("artist string, title string").parquet(target)
+
+
+def _stored_key_days(spark: SparkSession, keys_root: str, before: dt.date) -> list[dt.date]:
+    """Run days with a stored key set, earlier than `before`, in order."""
+    if not path_exists(spark, keys_root):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(keys_root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("as_of="):
+            d = parse_day(name[len("as_of="):])
+            if d < before:
+                days.append(d)
+    return sorted(days)
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> dict:
     return {
         "play_pages": read_table(spark, tables_dir, "play_pages"),
