@@ -178,7 +178,7 @@ def test_sessions_do_not_depend_on_bucket_size(spark, sf01):
     intervals = sessions.play_intervals(read_table(spark, sf01, "listens"), run_catalog(spark, sf01))
     cols = ["username", "session", "start_song", "artist", "title", "start_after"]
     day = sessions.kept_sessions(intervals).select(*cols)
-    hour = sessions.kept_sessions(intervals, bucket_seconds=3600).select(*cols)
+    hour = sessions.kept_sessions(intervals, bucket_seconds=86400).select(*cols)
     assert day.exceptAll(hour).isEmpty() and hour.exceptAll(day).isEmpty()
 
 

@@ -7,7 +7,8 @@ is a skip and opens a new session. Plays are ordered per listener by
 
 Scale: one listener (a shared account) may hold a large share of all plays,
 so nothing is computed with a window over a listener's whole history. Plays
-are windowed per (listener, time bucket) instead, one day by default, and the
+are windowed per (listener, time bucket) instead, one hour by default (a
+busy account's hour is still a bounded slice of its plays), and the
 few values that cross a bucket boundary (the previous play's end, the next
 play's gap, the count of earlier session breaks) come from a summary table
 with one row per (listener, bucket), joined back on the same keys. The big
@@ -19,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetrail.functions import SECONDS_PER_DAY
 from tunetrail.operators.genres import join_catalog
 from tunetrail.sources.storage import reliable_checkpoint
 
@@ -27,6 +27,9 @@ ORDER = ["start_song", "artist", "title"]
 INTERVAL_COLUMNS = ["username", "title", "start_song", "end_song", "artist", "duration"]
 BUCKET = ["username", "bucket"]
 
+# Width of the per-listener time slices that are windowed separately.
+BUCKET_SECONDS = 3600
+
 
 def play_intervals(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Matched plays as distinct intervals [start_song, start_song + duration].
@@ -48,7 +51,7 @@ def _over_buckets() -> Window:
     return Window.partitionBy("username").orderBy("bucket")
 
 
-def play_gaps(intervals: DataFrame, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+def play_gaps(intervals: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds start_after = start_song - previous play's end_song (null for the first play).
 
     Negative values are overlaps. Also keeps the helper column `bucket`.
@@ -56,7 +59,7 @@ def play_gaps(intervals: DataFrame, bucket_seconds: int = SECONDS_PER_DAY) -> Da
     return sessionize(intervals, bucket_seconds=bucket_seconds).select(*INTERVAL_COLUMNS, "bucket", "start_after")
 
 
-def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every interval with start_after, next_gap, session and size flags.
 
     session counts the breaks so far (the first play is no break), from 0.
@@ -144,7 +147,7 @@ def kept_sessions(
     tolerance: int = 10,
     more_than: int = 1,
     keep_first_play: bool = True,
-    bucket_seconds: int = SECONDS_PER_DAY,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Plays of sessions with more than `more_than` plays, times in epoch seconds.
 
@@ -167,7 +170,7 @@ def listening_sessions(
     tolerance: int = 10,
     more_than: int = 1,
     keep_first_play: bool = True,
-    bucket_seconds: int = SECONDS_PER_DAY,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """(username, session, title, start_song, end_song, artist, duration, start_after)
     for every play of a kept session; start_song and end_song as timestamps."""
@@ -214,7 +217,7 @@ def repeat_listens(kept: DataFrame, min_plays: int = 2) -> DataFrame:
     )
 
 
-def skip_rate(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+def skip_rate(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per catalog track: plays, skips (the next play starts over `tolerance`
     seconds before this one ends) and their ratio."""
     rows = sessionize(intervals, tolerance, bucket_seconds)
