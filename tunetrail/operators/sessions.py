@@ -62,7 +62,8 @@ def play_gaps(intervals: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Dat
 def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every interval with start_after, next_gap, session and size flags.
 
-    session counts the breaks so far (the first play is no break), from 0.
+    session counts the breaks so far (the first play is no break), from 0;
+    position numbers the listener's plays 1..n in order.
     `paired` is true when the play's session has at least two plays;
     `paired_without_first` is the same after each listener's first play is
     removed. Both are decided from neighbours: a session has two plays exactly
@@ -87,9 +88,11 @@ def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int =
         {
             "ilocal": F.sum("ibrk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "next_local_gap": F.lead("inner_gap").over(w),
+            "rn": F.row_number().over(w),
         }
     )
     per = rows.groupBy(*BUCKET).agg(
+        F.count("*").alias("rows"),
         F.min("start_song").alias("first_start"),
         F.max_by("end_song", F.struct(*ORDER)).alias("last_end"),
         F.sum("ibrk").alias("inner_breaks"),
@@ -105,12 +108,15 @@ def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int =
                 F.lit(0).cast("long"),
             ),
             "following_gap": F.lead("first_start").over(ub) - F.col("last_end"),
+            "rows_before": F.coalesce(
+                F.sum("rows").over(ub.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")
+            ),
         }
     )
     zeros = F.when(F.col("first_brk") == 0, F.col("inner_zeros")).otherwise(0)
     per = per.withColumn(
         "size0", F.sum(F.when(F.col("offset") == 0, zeros).otherwise(0)).over(Window.partitionBy("username"))
-    ).select(*BUCKET, "first_gap", "first_brk", "offset", "following_gap", "size0")
+    ).select(*BUCKET, "first_gap", "first_brk", "offset", "following_gap", "size0", "rows_before")
     out = rows.join(per, BUCKET)
     sa = F.coalesce(F.col("inner_gap"), F.col("first_gap"))
     next_gap = F.coalesce(F.col("next_local_gap"), F.col("following_gap"))
@@ -119,6 +125,7 @@ def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int =
             "start_after": sa,
             "next_gap": next_gap,
             "session": (F.col("offset") + F.col("first_brk") + F.col("ilocal")).cast("long"),
+            "position": F.col("rows_before") + F.col("rn"),
             "paired": within(sa) | within(next_gap),
         }
     )
@@ -201,20 +208,17 @@ def user_session_stats(kept: DataFrame) -> DataFrame:
 def repeat_listens(kept: DataFrame, min_plays: int = 2) -> DataFrame:
     """Runs of one track played back to back within a session, of at least min_plays.
 
-    Runs never cross sessions, so the window is per session, not per listener.
+    Consecutive plays of one track in one session have consecutive positions,
+    so position minus the play's rank among that track's plays in the session
+    names its run (gaps and islands). The window is per (listener, session,
+    track), a handful of plays, never a whole session or listener.
     """
-    w = Window.partitionBy("username", "session").orderBy(*ORDER)
-    same = (F.lag("artist").over(w) == F.col("artist")) & (F.lag("title").over(w) == F.col("title"))
-    marked = kept.withColumn("run_start", F.when(F.coalesce(same, F.lit(False)), None).otherwise(F.col("start_song")))
-    marked = marked.withColumn(
-        "run", F.last("run_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    runs = marked.groupBy("username", "session", "run").agg(
-        F.first("artist").alias("artist"), F.first("title").alias("title"), F.count("*").alias("plays")
-    )
-    return runs.filter(F.col("plays") >= min_plays).select(
-        "username", "session", "artist", "title", F.col("run").alias("start_song"), "plays"
+    group = ["username", "session", "artist", "title"]
+    ranked = kept.withColumn(
+        "island", F.col("position") - F.row_number().over(Window.partitionBy(*group).orderBy("position"))
     )
+    runs = ranked.groupBy(*group, "island").agg(F.min("start_song").alias("start_song"), F.count("*").alias("plays"))
+    return runs.filter(F.col("plays") >= min_plays).select(*group[:2], "artist", "title", "start_song", "plays")
 
 
 def skip_rate(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
