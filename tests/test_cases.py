@@ -233,3 +233,21 @@ def test_results_do_not_depend_on_row_order_or_partitions(spark, sf01):
     ):
         a, b = make(listens), make(shuffled)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_larger_session_threshold_matches_a_direct_count(spark, sf01):
+    from pyspark.sql import Window
+
+    from tunetrail.plans.genres import run_catalog
+    from tunetrail.sources import read_table
+
+    intervals = sessions.play_intervals(read_table(spark, sf01, "listens"), run_catalog(spark, sf01))
+    cols = ["username", "session", "start_song", "artist", "title"]
+    for keep in (True, False):
+        rows = sessions.sessionize(intervals)
+        if not keep:
+            rows = rows.filter(F.col("start_after").isNotNull())
+        size = F.count("*").over(Window.partitionBy("username", "session"))
+        want = rows.withColumn("n", size).filter(F.col("n") > 3).select(*cols)
+        got = sessions.kept_sessions(intervals, more_than=3, keep_first_play=keep).select(*cols)
+        assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()

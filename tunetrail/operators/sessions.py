@@ -167,8 +167,11 @@ def kept_sessions(
         return rows.filter(F.col(flag))
     if not keep_first_play:
         rows = rows.filter(F.col("start_after").isNotNull())
-    size = F.count("*").over(Window.partitionBy("username", "session"))
-    return rows.withColumn("size", size).filter(F.col("size") > more_than).drop("size")
+    # Sizes come from a partial aggregation and a semi-join, which adaptive
+    # execution can split when one session is huge (a window could not).
+    sizes = rows.groupBy("username", "session").agg(F.count("*").alias("size"))
+    big = sizes.filter(F.col("size") > more_than).select("username", "session")
+    return rows.join(big, ["username", "session"], "left_semi")
 
 
 def listening_sessions(
