@@ -8,7 +8,7 @@ with each other.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,17 +74,14 @@ def infer_missing_genres(listens: DataFrame, track_info: DataFrame) -> DataFrame
 
 
 def taste_vectors(profiles: DataFrame, genres: list[str]) -> DataFrame:
-    """(username, features): genre shares as a sparse vector over the given genre order."""
-    index = {g: i for i, g in enumerate(genres)}
-    size = len(genres)
+    """(username, features): genre shares as a dense vector over the given genre order.
 
-    @F.udf(VectorUDT())
-    def to_vector(pairs):
-        cells = sorted((index[p["genre"]], p["share"]) for p in pairs if p["genre"] in index)
-        return SparseVector(size, [c[0] for c in cells], [c[1] for c in cells])
-
-    grouped = profiles.groupBy("username").agg(F.collect_list(F.struct("genre", "share")).alias("pairs"))
-    return grouped.select("username", to_vector("pairs").alias("features"))
+    One aggregation per listener with a conditional sum per genre, then
+    array_to_vector; everything stays in the JVM.
+    """
+    cells = [F.sum(F.when(F.col("genre") == F.lit(g), F.col("share")).otherwise(F.lit(0.0))) for g in genres]
+    grouped = profiles.groupBy("username").agg(F.array(*cells).alias("shares"))
+    return grouped.select("username", array_to_vector("shares").alias("features"))
 
 
 def taste_clusters(profiles: DataFrame, genres: list[str], k: int = 8, seed: int = 7) -> DataFrame:
