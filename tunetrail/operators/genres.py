@@ -39,7 +39,8 @@ def join_catalog(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     a null artist or title, or no match, drop out. The catalog has one row per
     key, so no play yields two rows.
     """
-    p = with_keys(plays.select(
+    named = plays.filter(F.col("artist").isNotNull() & F.col("title").isNotNull())
+    p = with_keys(named.select(
         "username",
         F.col("artist").alias("play_artist"),
         F.col("title").alias("play_title"),
