@@ -1,4 +1,4 @@
-"""Sessions from the bucketed plan equal a plain sequential sessionizer on random input."""
+"""Randomised checks: bucketed sessions against a sequential loop, range numbering against a sort."""
 
 from __future__ import annotations
 
@@ -50,3 +50,22 @@ def test_bucketed_sessions_equal_sequential(spark, rows, bucket, keep_first):
         ((r.username, r.session, r.start_song, r.artist, r.title, r.start_after) for r in kept.collect()), key=str
     )
     assert got == sequential(rows, keep_first=keep_first)
+
+
+def _nulls_first(pair):
+    a, t = pair
+    return (a is not None, a or "", t is not None, t or "")
+
+
+names = st.one_of(st.none(), st.text(alphabet="aAbBσΣé漢 |", min_size=0, max_size=4))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(names, names), max_size=40), parts=st.sampled_from([1, 3, 8]))
+def test_index_tracks_numbers_like_a_sort(spark, rows, parts):
+    from tunetrail.operators.catalog import index_tracks
+
+    df = spark.createDataFrame([("u", a, t, 0) for a, t in rows], "username string, artist string, title string, start_song long")
+    got = [(r.artist, r.title, r["index"], r.total) for r in index_tracks(df, partitions=parts).orderBy("index").collect()]
+    want = sorted(set(rows), key=_nulls_first)
+    assert got == [(a, t, i + 1, len(want)) for i, (a, t) in enumerate(want)]
