@@ -41,6 +41,7 @@ def track_chart(listens: DataFrame, period: str, as_of: str | dt.date, k: int =
 def ranked_chart(listens: DataFrame, period: str, as_of: str | dt.date, k: int = 20) -> DataFrame:
     """track_chart with its rank 1..k."""
     top = track_chart(listens, period, as_of, k)
+    # A window over the whole frame, but the frame is the k chart rows.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*chart_order())))
 
 
