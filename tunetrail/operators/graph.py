@@ -46,6 +46,7 @@ def friend_reach(spark: SparkSession, links: DataFrame, seeds: Iterable[str], de
     Seeds are hop 0; each user keeps the smallest hop; the search stops early
     when a hop adds nobody. depth None searches until nothing new is found.
     """
+    links = reliable_checkpoint(spark, links.select("username", "friend"))
     frontier = _seed_frame(spark, seeds)
     reached = frontier.withColumn("hop", F.lit(0))
     hop = 0
@@ -57,10 +58,12 @@ def friend_reach(spark: SparkSession, links: DataFrame, seeds: Iterable[str], de
             .distinct()
             .join(reached.select("username"), "username", "left_anti")
         )
+        # Each hop's new users are stored once; the reached set is the union
+        # of those stored frames, so no plan grows with the depth.
         step = reliable_checkpoint(spark, step)
         if step.isEmpty():
             break
-        reached = reliable_checkpoint(spark, reached.unionByName(step.withColumn("hop", F.lit(hop))))
+        reached = reached.unionByName(step.withColumn("hop", F.lit(hop)))
         frontier = step
     return reached.select("username", F.col("hop").cast("int"))
 
