@@ -7,7 +7,8 @@ replaces what it covers (the run day's snapshot, the days of the batch), so
 a rerun after a crash ends in the same state as one clean run.
 
 A store root holds `listens/` (partitioned by date), `catalog/`
-(partitioned by year, month, day) and `ingest_state` (one text line).
+(partitioned by year, month, day), `track_keys/` and `failed_users/` (one
+folder per run day) and `ingest_state` (one text line).
 """
 
 from __future__ import annotations
