@@ -115,3 +115,21 @@ def test_stored_track_keys_give_the_catalog_of_a_full_scan(spark, sf01):
     a = read_catalog(spark, f"{kept_keys}/catalog", "2026-01-31")
     b = read_catalog(spark, f"{rescanned}/catalog", "2026-01-31")
     assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_late_play_revises_the_sessions_it_falls_into(spark):
+    from tunetrail.operators import genres
+
+    source, root = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
+    snapshot = spark.createDataFrame([("x", "A", "rock", 30)], "title string, artist string, genre string, duration long")
+    catalog_rows = genres.current_catalog(snapshot)
+    t0 = 1_769_000_000
+    # Two plays 40 s apart: two single-play sessions, nothing kept.
+    _land(spark, [("u", "A", "x", t0), ("u", "A", "x", t0 + 70)], LISTENS, source, "a")
+    first = streams.stream_sessions(spark, source, catalog_rows, root)
+    assert first.count() == 0
+    # A late play between them closes both gaps: one session of three plays.
+    _land(spark, [("u", "a", "X", t0 + 35)], LISTENS, source, "b")
+    second = streams.stream_sessions(spark, source, catalog_rows, root)
+    got = sorted(((r.session, r.start_after) for r in second.collect()), key=str)
+    assert got == sorted([(0, None), (0, 5), (0, 5)], key=str)
