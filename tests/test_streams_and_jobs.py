@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -133,3 +134,16 @@ def test_late_play_revises_the_sessions_it_falls_into(spark):
     second = streams.stream_sessions(spark, source, catalog_rows, root)
     got = sorted(((r.session, r.start_after) for r in second.collect()), key=str)
     assert got == sorted([(0, None), (0, 5), (0, 5)], key=str)
+
+
+def test_late_row_updates_its_hour(spark):
+    source, root = tempfile.mkdtemp(prefix="hours-"), tempfile.mkdtemp(prefix="hours-out-")
+    h = 1_769_000_400 - 1_769_000_400 % 3600
+    _land(spark, [("u", "A", "x", h + 10), ("u", "A", "y", h + 7200)], LISTENS, source, "a")
+    streams.stream_hourly_plays(spark, source, root)
+    # This row arrives after a newer one but belongs to the first hour.
+    _land(spark, [("v", "B", "z", h + 20)], LISTENS, source, "b")
+    hours = streams.stream_hourly_plays(spark, source, root)
+    start = dt.datetime.fromtimestamp(h, dt.UTC).replace(tzinfo=None)
+    got = {r.window_start: r.plays for r in hours.collect()}
+    assert got == {start: 2, start + dt.timedelta(hours=2): 1}
