@@ -251,3 +251,19 @@ def test_larger_session_threshold_matches_a_direct_count(spark, sf01):
         want = rows.withColumn("n", size).filter(F.col("n") > 3).select(*cols)
         got = sessions.kept_sessions(intervals, more_than=3, keep_first_play=keep).select(*cols)
         assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+
+
+def test_lookup_service_path_turns_failures_into_misses(spark):
+    keys = spark.createDataFrame([("A", "x"), ("a", "X"), ("B", "y"), ("C", "z")], "artist string, title string")
+
+    def lookup(artist, title):
+        # A made-up service: it knows two tracks and fails on anything else.
+        known = {("a", "x"): ("A", "X!", ["rock"], 200), ("b", "y"): ("B", "y", [], 90)}
+        return known[(artist.lower(), title.lower())]
+
+    root = os.path.join(tempfile.mkdtemp(prefix="lookup-"), "catalog")
+    got = {r.artist.lower(): r for r in cat.lookup_and_persist(spark, keys, lookup, root, partitions=2, pause_s=0).collect()}
+    assert len(got) == 3
+    assert (got["a"].title, got["a"].genre, got["a"].duration, got["a"].lookup_ok) == ("X!", "rock", 200, True)
+    assert (got["b"].genre, got["b"].lookup_ok) == ("no-genre", True)
+    assert (got["c"].artist, got["c"].title, got["c"].duration, got["c"].lookup_ok) == ("C", "z", -1, False)
