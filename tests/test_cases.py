@@ -267,3 +267,17 @@ def test_lookup_service_path_turns_failures_into_misses(spark):
     assert (got["a"].title, got["a"].genre, got["a"].duration, got["a"].lookup_ok) == ("X!", "rock", 200, True)
     assert (got["b"].genre, got["b"].lookup_ok) == ("no-genre", True)
     assert (got["c"].artist, got["c"].title, got["c"].duration, got["c"].lookup_ok) == ("C", "z", -1, False)
+
+
+def test_merging_a_snapshot_twice_changes_nothing(spark, sf01):
+    from tunetrail.sources import read_table
+
+    legacy = read_table(spark, sf01, "catalog")
+    day = dt.date(2026, 1, 23)
+    snapshot = cat.repair_snapshot(legacy.filter(F.col("date") == F.lit(day)))
+    once = cat.merge_snapshot(None, snapshot, day)
+    twice = cat.merge_snapshot(once, snapshot, day)
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    later = cat.merge_snapshot(once, cat.repair_snapshot(legacy.filter(F.col("date") == F.lit(dt.date(2026, 1, 24)))), dt.date(2026, 1, 24))
+    failed_kept = later.filter(~F.col("lookup_ok")).join(once.filter(F.col("lookup_ok")).select("artist", "title"), ["artist", "title"], "left_semi")
+    assert failed_kept.isEmpty()
