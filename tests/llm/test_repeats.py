@@ -17,7 +17,7 @@ def _passages(seed: int) -> list[tuple[int | None, str | None]]:
     words = [f"w{i}" for i in range(400)] + ["é", "字", "a b"]
     shared = [" ".join(rng.choices(words, k=rng.randint(40, 160))) for _ in range(6)]
     rows: list[tuple[int | None, str | None]] = []
-    for i in range(120):
+    for i in range(220):
         parts = [rng.choice(shared) if rng.random() < 0.5 else " ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(rng.randint(0, 4))]
         text = rng.choice([" ", "\n", "  "]).join(parts).split(" ")
         if text and rng.random() < 0.4:
@@ -82,3 +82,14 @@ def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(docs).count() == 0
     assert remove_repeated_bytes(docs).count() == 0
+
+
+def test_passages_with_many_surroundings(spark):
+    """One passage in every document, each time between other words."""
+    rng = random.Random(9)
+    common = " ".join(f"c{i}" for i in range(70))
+    rows = [(i, " ".join([*(f"u{rng.random()}" for _ in range(30)), common, *(f"u{rng.random()}" for _ in range(30))])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {(r.doc_id, r.n_removed) for r in remove_repeated_words(docs, 50).collect()} == {(i, 70 if i else 0) for i in range(300)}
+    got = {(r.doc_id, r.n_bytes - r.n_removed) for r in remove_repeated_bytes(docs, 100).collect()}
+    assert got == {(i, kept) for (i, _), (_, _, _, text) in zip(rows, _bytes_kept(rows, 100), strict=True) for kept in [len(text)]}

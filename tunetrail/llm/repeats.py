@@ -16,7 +16,8 @@ compared in two exact steps:
 
 Hot content never gathers in one task: equal segments are merged before the
 shuffle, and an anchor with many different surroundings is dealt out by the
-content of its single windows instead, of which each task sends one.
+content of its single windows instead, as two hashes of which each task sends
+one copy.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetrail.llm.tokens import mix, row_steps, run_hashes, text_bytes
+from tunetrail.llm.tokens import mix, row_steps, run_hashes, token_values
 
 NEW, SHARED, HOT, REPEATED = range(4)
 #: Different surroundings of an anchor within one batch from which it is dealt out by window.
-HOT_CONTEXTS = 8
+HOT_CONTEXTS = 64
 #: Tokens that one index holds.
 BLOCK_TOKENS = 1 << 21
 _PLACE = np.uint64((1 << 24) - 1)
@@ -235,12 +236,15 @@ def _pieces(batches: Iterator[pa.RecordBatch], rule: Repeats) -> Iterator[pa.Rec
             grams = run_hashes(tokens, rule.gram)
             near = np.flatnonzero(kind == SHARED)
             anchor = _anchors(grams, first[near], count[near], rule)
-            source = np.r_[near, each[~known]]
-            begin = np.r_[first[near], (first[each] + shift)[~known]]
-            number = np.r_[count[near], np.ones((~known).sum(), np.int64)]
             yield _batch(
-                route=np.r_[anchor, content[~known]], ordinal=ordinal[source], tag=tag[source],
-                range=pack(begin - offsets[row[source]], number, SHARED), tokens=_slices(tokens, begin, number + rule.window - 1),
+                route=anchor, ordinal=ordinal[near], tag=tag[near], range=pack(start[near], count[near], SHARED),
+                tokens=_slices(tokens, first[near], count[near] + rule.window - 1),
+            )
+            single, place = each[~known], (start[each] + shift)[~known]
+            check = run_hashes(mix(token_values(tokens)), rule.window) if len(single) else np.zeros(0, np.uint64)
+            yield _batch(
+                route=content[~known], ordinal=ordinal[single], tag=tag[single], range=pack(place, np.ones(len(single), np.int64), HOT),
+                tokens=_slices(check, place + offsets[row[single]], np.ones(len(single), np.int64)),
             )
             gone = np.flatnonzero(kind == REPEATED)
             source = np.r_[gone, each[known]]
@@ -279,7 +283,15 @@ def _compare(batches: Iterator[pa.RecordBatch], rule: Repeats) -> Iterator[pa.Re
     yield pa.RecordBatch.from_struct_array(table.select(["ordinal", "tag", "range"]).filter(pa.array(known)).combine_chunks().to_struct_array().combine_chunks())
     table = table.filter(pa.array(~known)).sort_by("route")
     route, ordinal, tag, ranges = _columns(table, "route", "ordinal", "tag", "range")
-    start, count, _ = unpack(ranges)
+    start, count, kind = unpack(ranges)
+    single = kind == HOT  # windows as two hashes each
+    check = np.frombuffer(b"".join(table.column("tokens").filter(pa.array(single)).to_pylist()), np.int64)
+    order = np.lexsort((start[single], ordinal[single], check, route[single]))
+    later = _later(_first(route[single][order], check[order]), ordinal[single][order], start[single][order], rule)
+    order = np.flatnonzero(single)[order[later]]
+    yield _batch(ordinal=ordinal[order], tag=tag[order], range=pack(start[order], count[order], REPEATED))
+    table = table.filter(pa.array(~single))
+    route, ordinal, tag, start, count = (x[~single] for x in (route, ordinal, tag, start, count))
     size = np.cumsum(count + rule.window - 1)
     at = 0
     while at < len(route):  # blocks of whole routes

@@ -87,12 +87,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix(total + lengths.astype(np.uint64))
 
 
+def token_values(tokens: np.ndarray) -> np.ndarray:
+    """Hashed tokens as they are, bytes as their random values."""
+    return BYTE_VALUES[tokens] if tokens.dtype == np.uint8 else tokens
+
+
 def run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive tokens (bytes or hashes), by doubling the length covered."""
     if len(tokens) < length:
         return np.zeros(0, np.uint64)
-    if tokens.dtype == np.uint8:
-        tokens = BYTE_VALUES[tokens]
+    tokens = token_values(tokens)
     covered, level, value = 1, 0, tokens
     while covered < length:
         ahead = min(covered, length - covered)
