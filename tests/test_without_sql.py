@@ -16,6 +16,7 @@ from conftest import assert_same_rows
 from tunetrail.operators import recommend, taste
 from tunetrail.operators.catalog import with_keys
 from tunetrail.operators.catalog import KEY
+from tunetrail.operators.graph import friend_components, friend_influence
 from tunetrail.plans import approx, catalog, charts, genres, graph, models, sessions
 from tunetrail.plans.sql import duck_fold
 from tunetrail.sources import read_table
@@ -200,3 +201,16 @@ def test_recommendations_are_ten_unheard_distinct_tracks(spark, sf01):
         F.count("*").alias("c"), F.count_distinct(*KEY).alias("d"), F.max("rank").alias("top")).collect()}
     assert set(per_user) == {r.username for r in eligible.collect()}
     assert all(c == d == top == 10 for c, d, top in per_user.values())
+
+
+def test_components_of_a_long_chain(spark):
+    links = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(1500)] + [("x", "x"), ("y", "z")]
+    found = dict(friend_components(spark, spark.createDataFrame(links, "username string, friend string")).collect())
+    assert found == {f"n{i:04d}": "n0000" for i in range(1501)} | {"x": "x", "y": "y", "z": "y"}
+
+
+def test_friend_influence_without_friends_and_without_enough_rounds(spark):
+    none = spark.createDataFrame([], "username string, friend string")
+    assert friend_influence(spark, none).count() == 0
+    with pytest.raises(RuntimeError):
+        friend_influence(spark, spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], none.schema), max_rounds=2).count()

@@ -82,31 +82,37 @@ def nodes(friends: DataFrame) -> DataFrame:
     )
 
 
-def friend_components(spark: SparkSession, friends: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(username, component): the smallest name connected to each node.
-
-    Links count in both directions. Labels start as the node's own name and
-    each round takes the smallest label among a node and its neighbours,
-    until no label changes.
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(node, component): the smallest node connected to each node of `links` (a, b).
+
+    Links count in both directions; a node linked only to itself is its own
+    component. Each round hangs every node's larger neighbours, then its
+    smaller ones, on the smallest node it sees, which joins long chains in a
+    number of rounds that grows with the logarithm of their length. It ends
+    when a round changes nothing.
     """
-    e = edges(friends)
-    undirected = e.unionByName(e.select(F.col("friend").alias("username"), F.col("username").alias("friend"))).distinct()
-    undirected = reliable_checkpoint(spark, undirected)
-    labels = reliable_checkpoint(spark, nodes(friends).withColumn("component", F.col("username")))
-    for _ in range(max_rounds):
-        offered = undirected.join(labels, "username").select(
-            F.col("friend").alias("username"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("username").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "username", "left").select(
-            "username", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
-        )
-        updated = reliable_checkpoint(spark, updated)
-        labels = updated.select("username", "component")
-        if updated.filter(F.col("changed")).isEmpty():
+    everyone = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    links = reliable_checkpoint(spark, links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels
+        seen = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = reliable_checkpoint(spark, smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+    found = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    return everyone.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def friend_components(spark: SparkSession, friends: DataFrame) -> DataFrame:
+    """(username, component): the smallest name connected to each node by links in either direction."""
+    found = connected_components(spark, friends.select(F.col("username").alias("a"), F.col("friend").alias("b")))
+    return found.withColumnRenamed("node", "username")
 
 
 def friend_influence(
@@ -121,7 +127,8 @@ def friend_influence(
 
     rank(v) = (1 - d)/N + d * (sum of rank(u)/outdegree(u) over u -> v
     + the rank of nodes without links, spread evenly). Ranks sum to 1.
-    Iterates until the largest change is below `tolerance`.
+    Iterates until the largest change is below `tolerance`; raises an error
+    if it still is not after `max_rounds`. No nodes give no rows.
 
     Each round is computed once and kept in memory; one small action per
     round reads the rank held by nodes without links (needed by the next
@@ -133,6 +140,8 @@ def friend_influence(
     out_degree = e.groupBy("username").agg(F.count("*").alias("deg"))
     vertices = reliable_checkpoint(spark, nodes(friends).join(out_degree, "username", "left"))
     n = vertices.count()
+    if not n:
+        return vertices.select("username", F.lit(0.0).alias("rank"))
     ranks = vertices.select("username", "deg", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.filter(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     kept = None
@@ -160,9 +169,9 @@ def friend_influence(
         kept = new
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    return ranks.select("username", "rank")
+        if stats["delta"] < tolerance:
+            return ranks.select("username", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']:g} after {max_rounds} rounds")
 
 
 def reciprocal_friends(friends: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tunetrail-")
     sc.setCheckpointDir(local)
