@@ -23,7 +23,7 @@ def test_dropped_lines_match_brute_force(spark):
         rng.shuffle(lines)
         rows.append((i, "\n".join(lines), "a", 1))
     rows += [(100, None, None, None), (101, "", "b", 2), (None, "x" * 40, "c", 3), rows[0], rows[1], (7, "x" * 40, "d", 4)]
-    got = drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string, high string, ordinal int").repartition(4)).collect()
+    got = drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string, high string, ordinal int").repartition(4)).select("doc_id", "n_lines", "n_dropped", "kept_text").collect()
 
     holders: dict[str, set] = {}
     order = lambda i: float("inf") if i is None else i

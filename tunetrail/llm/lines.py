@@ -32,12 +32,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
 
     Lines are compared without outer ASCII white space and with A-Z as a-z;
     those of fewer than ``min_chars`` code points always stay. docs needs doc_id
-    and text; other columns are ignored. Returns doc_id, n_lines, n_dropped and
-    kept_text, one row per row of docs. A null or empty text is one empty line.
+    and text. Returns docs with n_lines, n_dropped and kept_text, which replace
+    columns of the same name. A null or empty text is one empty line.
     Rows that share a doc_id count as one document; a null doc_id is larger than
     all others.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("ordinal"))
+    docs = docs.drop("n_lines", "n_dropped", "kept_text")
+    out = docs.schema.add("n_lines", "long").add("n_dropped", "long").add("kept_text", "string")
+    docs = docs.select(F.struct("*").alias("doc"), F.col("text").cast("string").alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("ordinal"))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,12 +66,12 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
                     lines = [line for line, key in zip(lines, _line_keys(lines, min_chars), strict=True) if key not in unwanted]
                 gone.append(total[-1] - len(lines))
                 kept.append(b"\n".join(lines))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_lines", "n_dropped", "kept_text"])
+            yield pa.RecordBatch.from_arrays([*batch.column("doc").flatten(), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], out.names)
 
-    return docs.join(dropped, "ordinal", "left").select("doc_id", "text", "common").mapInArrow(keep, "doc_id long, n_lines long, n_dropped long, kept_text string")
+    return docs.join(dropped, "ordinal", "left").select("doc", F.col("doc.text").cast("string").alias("text"), "common").mapInArrow(keep, out)
 
 
 def common_lines_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines of each document many others share, and a digest of the text without them."""
-    kept = drop_common_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    kept = drop_common_lines(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
