@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetrail.llm.tokens import mix, row_steps, run_hashes, text_bytes, word_bounds, word_hashes
@@ -31,10 +31,14 @@ COUNTERS = 1 << 20
 #: Rows that the counters of one task are sent in.
 CHUNKS = 256
 #: Members of a list with which each member is paired at first.
-NEIGHBOURS = 48
+NEIGHBOURS = 8
+#: Bits of a set's parity map.
+PARITY_BITS = 1024
 #: Bytes that are kept of each shingle's hash to compare two sets.
 HASH_BYTES = 5
 
+DESCRIBED = ["doc_id", "ordinal", "tag", "node", "size", "parity", "chunk", "counts"]
+
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted hashes of each text's distinct runs of ``words`` words, A-Z as a-z; a shorter text is one run."""
@@ -60,22 +64,39 @@ def _node(found: np.ndarray) -> int:
     return int(mix(np.array([found.sum() + np.uint64(len(found))]) ^ np.bitwise_xor.reduce(mix(found)))[0].view(np.int64))
 
 
+def _parity(found: np.ndarray) -> list[int]:
+    """For each of many classes of shingles, whether the set holds an odd number of them.
+
+    Two maps differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the parity maps of two sets still allow the similarity asked for."""
+    differing = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("a_size") + F.col("b_size")
+    return (100 + percent) * (both - differing) >= 2 * percent * both
+
+
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Node and size of each document, and at the end how often each counter's shingles occur in this task."""
     counters = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        node, size = [], []
+        node, size, parity = [], [], []
         for step in row_steps(batch):
             sets = shingle_sets(step.column("text"), words)
             counters += np.bincount((np.concatenate(sets) >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
             node += [_node(s) if len(s) else None for s in sets]
             size += map(len, sets)
-        blank = pa.nulls(len(node), pa.int32())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ordinal"), batch.column("tag"), pa.array(node, pa.int64()), pa.array(size, pa.int64()), blank, pa.nulls(len(node), pa.list_(pa.int32()))], ["doc_id", "ordinal", "tag", "node", "size", "chunk", "counts"])
+            parity += map(_parity, sets)
+        columns = [batch.column("doc_id"), batch.column("ordinal"), batch.column("tag"), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(parity, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(node), pa.int32()), pa.nulls(len(node), pa.list_(pa.int32()))], DESCRIBED)
     if counters.any():
-        blank = [pa.nulls(CHUNKS, pa.int64())] * 5
+        blank = [*[pa.nulls(CHUNKS, pa.int64())] * 5, pa.nulls(CHUNKS, pa.list_(pa.int64()))]
         counts = pa.array(np.minimum(counters, 2**31 - 1).astype(np.int32).reshape(CHUNKS, -1).tolist(), pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays([*blank, pa.array(range(CHUNKS), pa.int32()), counts], ["doc_id", "ordinal", "tag", "node", "size", "chunk", "counts"])
+        yield pa.RecordBatch.from_arrays([*blank, pa.array(range(CHUNKS), pa.int32()), counts], DESCRIBED)
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +188,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.withColumn("ordinal", F.coalesce("doc_id", F.lit(2**63 - 1))).withColumn("tag", F.xxhash64("text"))
-    described = reliable_checkpoint(spark, docs.mapInArrow(lambda it: _describe(it, words), "doc_id long, ordinal long, tag long, node long, size long, chunk int, counts array<int>"))
+    described = reliable_checkpoint(spark, docs.mapInArrow(lambda it: _describe(it, words), "doc_id long, ordinal long, tag long, node long, size long, parity array<long>, chunk int, counts array<int>"))
     counts = described.where("chunk is not null").select("chunk", "counts").repartition("chunk").mapInArrow(_add_counts, "chunk int, counts array<long>").collect()
     if not counts:
         return described.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
@@ -177,7 +198,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
 
     filed = docs.select("text").mapInArrow(lambda it: _file(it, words, percent, frequency), "token long, node long, size long")
     merged = reliable_checkpoint(spark, filed.repartition("token").mapInArrow(lambda it: _merge(it, percent), "token long, a long, b long, size long"))
-    one = described.where("node is not null").groupBy("node").agg(F.min(F.struct("ordinal", "tag")).alias("one"))
+    one = described.where("node is not null").groupBy("node").agg(F.min(F.struct("ordinal", "tag")).alias("one"), F.first("size").alias("size"), F.first("parity").alias("parity"))
+    sides = [one.select(*(F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in ("node", "size", "parity"))) for side in "ab"]
 
     def links(pairs: DataFrame) -> DataFrame:
         asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one, "node").select("node", "one.*")
@@ -186,15 +208,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("mine")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("theirs")), "b")
         return reliable_checkpoint(spark, both.select("a", "b", "mine", "theirs").mapInArrow(lambda it: _probe(it, percent), "a long, b long"))
 
-    found = links(merged.where("token is null").select("a", "b").distinct())
+    pairs = merged.where("token is null").select("a", "b").distinct()
+    pairs = reliable_checkpoint(spark, pairs.join(sides[0], "a").join(sides[1], "b").where(_may_link(percent)).select("a", "b"))
+    found = links(pairs)
     groups = connected_components(spark, found)
     long = merged.where("token is not null").select("token", F.col("a").alias("node"), "size")
     if not long.isEmpty():
-        long = reliable_checkpoint(spark, long.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        long = long.select("token", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        long = reliable_checkpoint(spark, long)
         largest = long.groupBy("token", "component").count().groupBy("token").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        apart = long.join(largest, "token").where("component <> largest").select("token", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-        pairs = apart.join(long, "token").where((F.col("component") != F.col("other_component")) & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
-        pairs = reliable_checkpoint(spark, pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+        apart = long.join(largest, "token").where("component <> largest").select("token", F.col("node").alias("a"), F.col("component").alias("a_component")).join(sides[0], "a")
+        rest = long.select("token", F.col("node").alias("b"), F.col("component").alias("b_component")).join(sides[1], "b")
+        crossing = (F.col("apart.token") == F.col("rest.token")) & (F.col("a_component") != F.col("b_component")) & _may_link(percent)
+        pairs = apart.alias("apart").join(rest.alias("rest"), crossing)
+        pairs = reliable_checkpoint(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if not pairs.isEmpty():
             groups = connected_components(spark, found.unionByName(links(pairs)))
     rows = described.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
