@@ -72,7 +72,8 @@ def with_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:
     )
     segments = docs.select("text", "ordinal", "tag").mapInArrow(lambda it: _segments(it, rule), "route long, content long, ordinal long, tag long, range long")
     judged = segments.repartition("route").mapInArrow(lambda it: _judge(it, rule), "ordinal long, tag long, range long")
-    shared = _join(docs, judged).where("ranges is not null").select("text", "ordinal", "tag", "ranges")
+    # with doc_id, which is not needed here, both joins read one and the same shuffle of the texts
+    shared = _join(docs, judged).where("ranges is not null").select("doc_id", "text", "ordinal", "tag", "ranges")
     pieces = shared.mapInArrow(lambda it: _pieces(it, rule), "route long, ordinal long, tag long, range long, tokens binary")
     found = pieces.repartition("route").mapInArrow(lambda it: _compare(it, rule), "ordinal long, tag long, range long")
     return _join(docs, found).withColumnRenamed("ranges", "repeats")
@@ -84,12 +85,12 @@ def _join(docs: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def pack(start: np.ndarray, count: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
-    """A range of window starts and its kind in one integer: 45 bits, 16 bits, 2 bits."""
-    return (start << 18) | (count << 2) | kind
+    """A range of window starts and its kind in one integer: 36 bits, 25 bits, 2 bits."""
+    return (start << 27) | (count << 2) | kind
 
 
 def unpack(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return ranges >> 18, (ranges >> 2) & 0xFFFF, ranges & 3
+    return ranges >> 27, (ranges >> 2) & 0x1FFFFFF, ranges & 3
 
 
 def covered(ranges: list[int] | None, n_tokens: int, window: int) -> np.ndarray:
@@ -248,13 +249,22 @@ def _pieces(batches: Iterator[pa.RecordBatch], rule: Repeats) -> Iterator[pa.Rec
             )
             gone = np.flatnonzero(kind == REPEATED)
             source = np.r_[gone, each[known]]
+            begin, number = _merge(row[source], np.r_[start[gone], (start[each] + shift)[known]], np.r_[count[gone], np.ones(known.sum(), np.int64)])
+            source = begin[0]
             yield _batch(
-                route=mix(np.arange(len(source), dtype=np.uint64)), ordinal=ordinal[source], tag=tag[source],
-                range=np.r_[pack(start[gone], count[gone], REPEATED), pack((start[each] + shift)[known], np.ones(known.sum(), np.int64), REPEATED)],
-                tokens=pa.nulls(len(source), pa.binary()),
+                route=mix(np.arange(len(source), dtype=np.uint64)), ordinal=step.column("ordinal").to_numpy()[source], tag=step.column("tag").to_numpy()[source],
+                range=pack(begin[1], number, REPEATED), tokens=pa.nulls(len(source), pa.binary()),
             )
 
 
+def _merge(row: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Row and start, and length, of ranges that follow each other without a gap; none grows beyond 2**24 and a range."""
+    order = np.lexsort((start, row))
+    row, start, count = row[order], start[order], count[order]
+    head = np.flatnonzero(_first(row, start - np.r_[0, np.cumsum(count)[:-1]], start >> 24))
+    return (row[head], start[head]), np.add.reduceat(count, head) if len(head) else count
+
+
 def _anchors(grams: np.ndarray, first: np.ndarray, count: np.ndarray, rule: Repeats) -> np.ndarray:
     """The anchor of each segment: the smallest gram that all its windows hold."""
     if not len(first):
