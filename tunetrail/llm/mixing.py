@@ -141,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     pieces = (
         _lay_out(docs.where("size > 0").groupBy("rank", "ordinal", "row", "size").agg(F.count("*").alias("copies")))
         .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), last)))
-        .join(taken, ["rank", "block"])
+        .join(taken.hint("merge"), ["rank", "block"])  # far larger than its plan's estimate, which Spark would broadcast
         .withColumn("from", F.greatest(F.col("start"), F.col("block") * block))
         .withColumn("length", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.col("from"))
     )
