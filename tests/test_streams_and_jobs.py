@@ -147,3 +147,28 @@ def test_late_row_updates_its_hour(spark):
     start = dt.datetime.fromtimestamp(h, dt.UTC).replace(tzinfo=None)
     got = {r.window_start: r.plays for r in hours.collect()}
     assert got == {start: 2, start + dt.timedelta(hours=2): 1}
+
+
+def test_a_rerun_covers_the_same_window_and_keeps_the_catalog(spark, sf01):
+    from tunetrail.sources import read_catalog
+
+    history = read_table(spark, sf01, "listens")
+    root = ingestion_plans._new_store(spark, sf01, "ingest")
+    seen = []
+    for day in ("2026-01-27", "2026-01-31", "2026-01-31"):
+        result = ingestion_plans.ingest(spark, **ingestion_plans._inputs(spark, sf01), root=root, as_of=day, history=history)
+        plays = {tuple(r) for r in ingestion_plans._landed(spark, root).collect()}
+        seen.append((result[:2] if isinstance(result, tuple) else (result.lo, result.hi), plays, {tuple(r) for r in read_catalog(spark, f"{root}/catalog", day).collect()}))
+    assert seen[1] == seen[2]
+    assert seen[1][0][0] < seen[1][0][1]
+
+
+def test_plays_forty_days_late_still_count(spark, tmp_path):
+    from tunetrail.streaming import streams as jobs
+
+    day = 86_400
+    source, schema = tmp_path / "plays", "username string, artist string, title string, start_song long"
+    for plays in ([("u", "a", "t", 100 * day)], [("u", "a", "t", 60 * day), ("u", "a", "t", 100 * day)]):
+        spark.createDataFrame(plays, schema).coalesce(1).write.mode("append").parquet(str(source))
+    assert jobs.stream_hourly_plays(spark, str(source), str(tmp_path / "hours")).count() == 2
+    assert jobs.stream_dedup_plays(spark, str(source), str(tmp_path / "dedup")).count() == 2

@@ -69,7 +69,13 @@ def filter_period(df: DataFrame, period: str, as_of: str | dt.date, epoch_col: s
     daily: as_of - 1. weekly: the 7 days before. monthly: the 30 days before
     (not a calendar month). all: everything dated before as_of.
     """
-    return df.filter(period_condition(period, as_of, epoch_col))
+    df = df.filter(period_condition(period, as_of, epoch_col))
+    if epoch_col != "start_song" or dict(df.dtypes).get("date") != "date":
+        return df
+    # the stored play log has a folder for each date: open only those of the period
+    end, days = parse_day(as_of), PERIOD_DAYS[period]
+    df = df.filter(F.col("date") < F.lit(end))
+    return df if days is None else df.filter(F.col("date") >= F.lit(end - dt.timedelta(days=days)))
 
 
 def count_by_comparison(df: DataFrame, day: str | dt.date, epoch_col: str = "start_song") -> DataFrame:

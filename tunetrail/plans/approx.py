@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tunetrail.sources import read_table
 
 
-def approx_track_listeners(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per exact (artist, title), by HyperLogLog++.
+def approx_track_listeners(spark: SparkSession, tables_dir: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct listeners per exact (artist, title), by HyperLogLog sketches.
 
-    rsd is the relative standard deviation of the sketch; 0.01 keeps every
-    estimate well within 5% of the exact count. Sketches are merged on the
-    map side, so no task ever holds a track's listener set.
+    A sketch has at most 2**precision registers; 14 keeps every estimate well
+    within 5% of the exact count. It grows with the listeners it has seen, so
+    the many tracks with few listeners shuffle a few bytes each.
     """
     plays = read_table(spark, tables_dir, "listens").filter(F.col("artist").isNotNull() & F.col("title").isNotNull())
     return plays.groupBy("artist", "title").agg(
-        F.approx_count_distinct("username", rsd).cast("double").alias("listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("username", precision)).cast("double").alias("listeners")
     )
 
 
@@ -39,8 +39,13 @@ def approx_heavy_tracks(spark: SparkSession, tables_dir: str, share: float = 0.0
 
 
 def sample_plays(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each play kept independently with probability `fraction`; one seed, one sample."""
-    return read_table(spark, tables_dir, "listens").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each play kept independently with probability `fraction`; one seed, one sample.
+
+    A play is drawn by its file and row, so the sample does not depend on how
+    files are split into tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return read_table(spark, tables_dir, "listens").filter(draw < int(fraction * (1 << 32)))
 
 
 EXACT_TRACK_LISTENERS_SQL = """

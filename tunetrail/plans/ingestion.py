@@ -81,7 +81,7 @@ def ingest(
     whole play log; the first run, or full_refresh, scans the history.
     """
     listens_path, catalog_path, state_path = f"{root}/listens", f"{root}/catalog", f"{root}/ingest_state"
-    last = read_checkpoint(spark, state_path)
+    last = _window_start(spark, f"{root}/run_windows/{parse_day(as_of).isoformat()}", read_checkpoint(spark, state_path))
     lo, hi = pages.window_bounds(last, as_of)
 
     reach = graph.friend_reach(spark, graph.followed_edges(friends, max_degree), seeds, depth)
@@ -92,12 +92,25 @@ def ingest(
     keys = _run_keys(spark, root, batch, listens_path, history, as_of, full_refresh)
     snapshot = cat.build_catalog(keys, track_info)
     write_catalog(snapshot, catalog_path, as_of)
-    write_listens(batch, listens_path)
+    if last is None and path_exists(spark, listens_path):  # without a checkpoint the window may reach into stored days, whose plays must stay
+        playlog.merge_plays(spark, listens_path, batch)
+    else:
+        write_listens(batch, listens_path)
     failed.write.mode("overwrite").parquet(f"{root}/failed_users/data={parse_day(as_of).isoformat()}")
     write_checkpoint(spark, state_path, as_of)
     return IngestResult(lo, hi, users, failed, listens_path, catalog_path, state_path)
 
 
+def _window_start(spark: SparkSession, path: str, checkpoint: dt.date | None) -> dt.date | None:
+    """Where this run day's window starts: stored by its first run, so that a rerun covers the same days."""
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        stored = spark.read.text(path).first()
+        return parse_day(stored["value"]) if stored and stored["value"] else None
+    day = checkpoint.isoformat() if checkpoint else ""
+    spark.createDataFrame([(day,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return checkpoint
+
+
 def _run_keys(
     spark: SparkSession,
     root: str,

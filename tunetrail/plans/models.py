@@ -17,11 +17,11 @@ def infer_missing_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listener_taste_clusters(
-    spark: SparkSession, tables_dir: str, as_of: str = REPORT_DAY, k: int = 8, vocabulary: int = 32
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_DAY, k: int = 8
 ) -> DataFrame:
-    """Listeners grouped by k-means over their shares of the `vocabulary` most played catalog genres."""
+    """Listeners grouped by k-means over their shares of all catalog genres."""
     shares = genres.genre_share_per_user(read_table(spark, tables_dir, "listens"), run_catalog(spark, tables_dir, as_of))
-    top = shares.groupBy("genre").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), "genre").limit(vocabulary)
+    top = shares.groupBy("genre").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), "genre")
     names = [r["genre"] for r in top.collect()]
     return taste.taste_clusters(shares.select("username", "genre", "share"), names, k)
 
