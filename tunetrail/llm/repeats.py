@@ -68,11 +68,11 @@ def with_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:
     ``repeats`` is null where nothing repeats; see ``unpack``.
     """
     docs = docs.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("ordinal"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).alias("tag")
+        "doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("ordinal"), F.xxhash64("text").bitwiseAND((1 << 16) - 1).alias("tag")
     )
     segments = docs.select("text", "ordinal", "tag").mapInArrow(lambda it: _segments(it, rule), "route long, content long, ordinal long, tag long, range long")
     judged = segments.repartition("route").mapInArrow(lambda it: _judge(it, rule), "ordinal long, tag long, range long")
-    # with doc_id, which is not needed here, both joins read one and the same shuffle of the texts
+    # with doc_id, which is not needed here, and keys that cannot be null, both joins read one shuffle of the texts
     shared = _join(docs, judged).where("ranges is not null").select("doc_id", "text", "ordinal", "tag", "ranges")
     pieces = shared.mapInArrow(lambda it: _pieces(it, rule), "route long, ordinal long, tag long, range long, tokens binary")
     found = pieces.repartition("route").mapInArrow(lambda it: _compare(it, rule), "ordinal long, tag long, range long")
