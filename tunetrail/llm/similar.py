@@ -31,7 +31,7 @@ COUNTERS = 1 << 20
 #: Rows that the counters of one task are sent in.
 CHUNKS = 256
 #: Members of a list with which each member is paired at first.
-NEIGHBOURS = 8
+NEIGHBOURS = 4
 #: Bits of a set's parity map.
 PARITY_BITS = 1024
 #: Bytes that are kept of each shingle's hash to compare two sets.
@@ -202,19 +202,19 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     sides = [one.select(*(F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in ("node", "size", "parity"))) for side in "ab"]
 
     def links(pairs: DataFrame) -> DataFrame:
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one, "node").select("node", "one.*")
-        texts = docs.join(asked, ["ordinal", "tag"]).select("node", "text").mapInArrow(lambda it: _pack_sets(it, words), "node long, shingles binary")
-        sets = texts.groupBy("node").agg(F.first("shingles").alias("shingles"))
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("mine")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("theirs")), "b")
         return reliable_checkpoint(spark, both.select("a", "b", "mine", "theirs").mapInArrow(lambda it: _probe(it, percent), "a long, b long"))
 
     pairs = merged.where("token is null").select("a", "b").distinct()
     pairs = reliable_checkpoint(spark, pairs.join(sides[0], "a").join(sides[1], "b").where(_may_link(percent)).select("a", "b"))
+    long = merged.where("token is not null").select("token", F.col("a").alias("node"))
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(long.select("node")).distinct().join(one, "node").select("node", "one.*")
+    texts = docs.join(asked, ["ordinal", "tag"]).select("node", "text").mapInArrow(lambda it: _pack_sets(it, words), "node long, shingles binary")
+    sets = reliable_checkpoint(spark, texts.dropDuplicates(["node"]))
     found = links(pairs)
     groups = connected_components(spark, found)
-    long = merged.where("token is not null").select("token", F.col("a").alias("node"), "size")
     if not long.isEmpty():
-        long = long.select("token", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        long = long.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         long = reliable_checkpoint(spark, long)
         largest = long.groupBy("token", "component").count().groupBy("token").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
         apart = long.join(largest, "token").where("component <> largest").select("token", F.col("node").alias("a"), F.col("component").alias("a_component")).join(sides[0], "a")
