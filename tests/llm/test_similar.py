@@ -60,6 +60,24 @@ def test_groups_match_all_pairs(spark, seed):
     assert sorted(repr(r.doc_id) for r in kept.collect()) == sorted({repr(g) for _, _, g in _groups(rows)})
 
 
+def test_long_texts_with_parity_maps_of_two_lengths(spark):
+    """Made-up texts of 1900 to 2300 words: copies with more and more edits, and texts that share one long passage only."""
+    rng = random.Random(3)
+
+    def draw(n: int) -> list[str]:
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    base, passage, rows = draw(2300), draw(700), []
+    for edits in range(0, 120, 6):
+        text = base[: rng.randint(1950, 2300)]
+        for at in rng.sample(range(len(text)), edits):
+            text[at] = "edited"
+        rows.append((len(rows), " ".join(text)))
+    rows += [(100 + i, " ".join(draw(700) + passage + draw(rng.randint(500, 900)))) for i in range(20)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, found.collect())) == sorted(_groups(rows))
+
+
 def test_tables(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]

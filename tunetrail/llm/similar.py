@@ -32,7 +32,7 @@ COUNTERS = 1 << 20
 CHUNKS = 256
 #: Members of a list with which each member is paired at first.
 NEIGHBOURS = 4
-#: Bits of a set's parity map.
+#: Least bits of a set's parity map; a larger set has a bit for each shingle, rounded up to a power of two.
 PARITY_BITS = 1024
 #: Bytes that are kept of each shingle's hash to compare two sets.
 HASH_BYTES = 5
@@ -69,15 +69,25 @@ def _parity(found: np.ndarray) -> list[int]:
 
     Two maps differ in no more bits than their sets differ in shingles.
     """
-    odd = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    bits = max(PARITY_BITS, 1 << (len(found) - 1).bit_length()) if len(found) else PARITY_BITS
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _as_short(parity: str, other: str) -> Column:
+    """A parity map that is twice as long as the other, folded to its length: the parities of merged classes add up."""
+    half = F.size(other)
+    folded = F.zip_with(F.slice(parity, F.lit(1), half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(parity) == 2 * half, folded).otherwise(F.col(parity))
+
+
 def _may_link(percent: int) -> Column:
-    """Whether the parity maps of two sets still allow the similarity asked for."""
-    differing = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    """Whether the sizes and parity maps of two sets still allow the similarity asked for."""
+    maps = F.zip_with(_as_short("a_parity", "b_parity"), _as_short("b_parity", "a_parity"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.coalesce(F.aggregate(maps, F.lit(0), lambda total, n: total + n), F.lit(0))  # null: lengths too far apart to compare
     both = F.col("a_size") + F.col("b_size")
-    return (100 + percent) * (both - differing) >= 2 * percent * both
+    sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    return sizes & ((100 + percent) * (both - differing) >= 2 * percent * both)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -209,8 +219,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     pairs = reliable_checkpoint(spark, pairs.join(sides[0], "a").join(sides[1], "b").where(_may_link(percent)).select("a", "b"))
     long = merged.where("token is not null").select("token", F.col("a").alias("node"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(long.select("node")).distinct().join(one, "node").select("node", "one.*")
-    texts = docs.join(asked, ["ordinal", "tag"]).select("node", "text").mapInArrow(lambda it: _pack_sets(it, words), "node long, shingles binary")
-    sets = reliable_checkpoint(spark, texts.dropDuplicates(["node"]))
+    texts = docs.join(asked, ["ordinal", "tag"]).dropDuplicates(["ordinal", "tag"])  # repeated rows, already side by side
+    sets = reliable_checkpoint(spark, texts.select("node", "text").mapInArrow(lambda it: _pack_sets(it, words), "node long, shingles binary"))
     found = links(pairs)
     groups = connected_components(spark, found)
     if not long.isEmpty():
