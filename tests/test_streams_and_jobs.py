@@ -136,6 +136,32 @@ def test_late_play_revises_the_sessions_it_falls_into(spark):
     assert got == sorted([(0, None), (0, 5), (0, 5)], key=str)
 
 
+def test_late_play_that_breaks_up_a_session_removes_it(spark):
+    from tunetrail.operators import genres
+
+    source, root = tempfile.mkdtemp(prefix="broken-"), tempfile.mkdtemp(prefix="broken-out-")
+    snapshot = spark.createDataFrame([("x", "A", "rock", 30)], "title string, artist string, genre string, duration long")
+    t0 = 1_769_000_000
+    _land(spark, [("u", "A", "x", t0), ("u", "A", "x", t0 + 35)], LISTENS, source, "a")
+    assert streams.stream_sessions(spark, source, genres.current_catalog(snapshot), root).count() == 2
+    # The late play overlaps both others by more than the tolerance.
+    _land(spark, [("u", "A", "x", t0 + 18)], LISTENS, source, "b")
+    assert streams.stream_sessions(spark, source, genres.current_catalog(snapshot), root).count() == 0
+
+
+def test_backfill_replaces_emptied_dates_and_returns_its_range_only(spark, tmp_path):
+    from tunetrail.plans import charts
+
+    day, out = 86_400, str(tmp_path / "charts")
+    for name, plays in (("full", [("u", "A", "x", 100 * day), ("u", "A", "x", 109 * day)]), ("less", [("u", "A", "x", 109 * day)])):
+        (tmp_path / name).mkdir()
+        _land(spark, plays, LISTENS, str(tmp_path / name), "listens")
+    dates = [(dt.date(1970, 1, 1) + dt.timedelta(days=n)).isoformat() for n in (101, 107, 112)]
+    assert charts.backfill_charts(spark, str(tmp_path / "full"), dates[0], dates[2], out=out).count() == 10
+    assert charts.backfill_charts(spark, str(tmp_path / "less"), dates[0], dates[1], out=out).count() == 0
+    assert charts.backfill_charts(spark, str(tmp_path / "less"), dates[0], dates[2], out=out).count() == 3
+
+
 def test_late_row_updates_its_hour(spark):
     source, root = tempfile.mkdtemp(prefix="hours-"), tempfile.mkdtemp(prefix="hours-out-")
     h = 1_769_000_400 - 1_769_000_400 % 3600

@@ -9,6 +9,7 @@ compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunetrail.operators import charts, periods
 from tunetrail.plans.sql import duck_date
@@ -141,15 +142,22 @@ def backfill_charts(
     out: str | None = None,
 ) -> DataFrame:
     """Weekly charts of every run date in [first, last], written one folder per
-    run date (a rerun replaces those dates) and read back."""
+    run date (a rerun replaces those dates) and read back.
+
+    A run date without plays is stored as one row without a rank, so that it
+    replaces an earlier chart of that date; such rows are not returned.
+    """
     target = out or run_dir(spark, "backfill_charts")
-    charts.weekly_charts(_listens(spark, tables_dir), first, last, k).write.mode("overwrite").option(
+    run_dates = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    dates = spark.range(1).select(F.explode(run_dates).alias("as_of"))
+    dates.join(charts.weekly_charts(_listens(spark, tables_dir), first, last, k), "as_of", "left").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("as_of").parquet(target)
     back = spark.read.schema(
         "rank int, artist string, title string, count long, as_of date"
     ).parquet(target)
-    return back.select("as_of", "rank", "artist", "title", "count")
+    wanted = back.filter(F.col("as_of").between(F.lit(first).cast("date"), F.lit(last).cast("date")) & F.col("rank").isNotNull())
+    return wanted.select("as_of", "rank", "artist", "title", "count")
 
 
 BACKFILL_CHARTS_SQL = f"""
