@@ -189,6 +189,23 @@ def test_a_rerun_covers_the_same_window_and_keeps_the_catalog(spark, sf01):
     assert seen[1][0][0] < seen[1][0][1]
 
 
+def test_retry_lands_the_plays_of_failed_users_once(spark, sf01):
+    inputs = ingestion_plans._inputs(spark, sf01)
+    later = inputs["play_pages"].filter("error IS NULL")  # made up: a second fetch in which every page succeeds
+    retried, whole = (ingestion_plans._new_store(spark, sf01, "ingest") for _ in range(2))
+    ingestion_plans.ingest(spark, **inputs, root=retried, as_of="2026-01-31")
+    before = set(map(tuple, ingestion_plans._landed(spark, retried).collect()))
+    ingestion_plans.ingest(spark, **inputs | {"play_pages": later}, root=whole, as_of="2026-01-31")
+    expected = set(map(tuple, ingestion_plans._landed(spark, whole).collect()))
+    counts = []
+    for _ in range(2):
+        ingestion_plans.retry_failed_users(spark, retried, later)
+        rows = list(map(tuple, ingestion_plans._landed(spark, retried).collect()))
+        assert set(rows) == expected > before
+        counts.append(len(rows))
+    assert counts[0] == counts[1]
+
+
 def test_plays_forty_days_late_still_count(spark, tmp_path):
     from tunetrail.streaming import streams as jobs
 

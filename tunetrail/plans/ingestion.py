@@ -72,8 +72,8 @@ def ingest(
 
     history, if given, is play history kept outside the store (an older
     log); the store's own play log is always part of the history. Users
-    whose pages failed are stored under failed_users/data=<run day>, so a
-    later replay of those days can pick them up.
+    whose pages failed are stored under failed_users/data=<run day>, from
+    where retry_failed_users lands their plays later.
 
     The catalog covers every spelling of the batch and of all history. The
     spellings are kept in the store (track_keys/as_of=<run day>), so a run
@@ -111,6 +111,38 @@ def _window_start(spark: SparkSession, path: str, checkpoint: dt.date | None) ->
     return checkpoint
 
 
+def retry_failed_users(spark: SparkSession, root: str, play_pages: DataFrame) -> None:
+    """Lands the plays that earlier runs missed because a page of their listener failed.
+
+    play_pages is a later fetch. For every listener recorded under
+    failed_users whose pages all succeed now, the plays in the windows of the
+    failed runs are merged into the play log; others wait for the next retry.
+    A play is never stored twice, so a retry can be repeated. The plays' track
+    spellings are kept beside those of the runs, for the next catalog.
+    """
+    failed = spark.read.schema("username string, data date").parquet(f"{root}/failed_users")
+    run_day = F.regexp_extract("_metadata.file_path", r"run_windows/([0-9-]+)/", 1).cast("date")
+    starts = spark.read.text(f"{root}/run_windows/*").select(run_day.alias("data"), F.col("value").try_cast("date").alias("start"))
+    windows = failed.join(starts, "data").select(
+        F.col("username").alias("failed_user"),
+        F.coalesce(F.unix_date("start").cast("long") * 86400, F.lit(0)).alias("lo"),
+        (F.unix_date("data").cast("long") * 86400).alias("hi"),
+    )
+    plays = pages.flatten_play_pages(play_pages, failed)
+    in_window = (F.col("username") == F.col("failed_user")) & (F.col("start_song") >= F.col("lo")) & (F.col("start_song") < F.col("hi"))
+    missed = plays.join(windows, in_window, "left_semi")
+    kept = f"{root}/track_keys/retried"
+    keys = missed.select("artist", "title").distinct()
+    if path_exists(spark, kept):
+        keys = keys.subtract(_read_keys(spark, kept))
+    keys.write.mode("append").parquet(kept)
+    playlog.merge_plays(spark, f"{root}/listens", missed)
+
+
+def _read_keys(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("artist string, title string").parquet(path)
+
+
 def _run_keys(
     spark: SparkSession,
     root: str,
@@ -125,7 +157,9 @@ def _run_keys(
     keys_root = f"{root}/track_keys"
     earlier = [] if full_refresh else _stored_key_days(spark, keys_root, day)
     if earlier:
-        previous = spark.read.schema("artist string, title string").parquet(f"{keys_root}/as_of={earlier[-1].isoformat()}")
+        previous = _read_keys(spark, f"{keys_root}/as_of={earlier[-1].isoformat()}")
+        if path_exists(spark, f"{keys_root}/retried"):
+            previous = previous.unionByName(_read_keys(spark, f"{keys_root}/retried"))
         keys = cat.track_keys(batch, previous)
     else:
         stored = read_listens(spark, listens_path).select(*playlog.PLAY_COLUMNS)
@@ -133,7 +167,7 @@ def _run_keys(
         keys = cat.track_keys(batch, past)
     target = f"{keys_root}/as_of={day.isoformat()}"
     keys.write.mode("overwrite").parquet(target)
-    return spark.read.schema("artist string, title string").parquet(target)
+    return _read_keys(spark, target)
 
 
 def _stored_key_days(spark: SparkSession, keys_root: str, before: dt.date) -> list[dt.date]:
