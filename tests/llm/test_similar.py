@@ -6,8 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tunetrail.llm.similar import keep_one_per_group, similar_groups
+from tunetrail.llm.similar import _maybe_asked, keep_one_per_group, similar_groups
 
 
 def _shingles(text: str | None) -> set:
@@ -87,3 +88,12 @@ def test_tables(spark, sf01):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(docs).count() == keep_one_per_group(docs).count() == 0
+
+
+def test_the_bit_map_keeps_every_text_that_is_asked_for(spark):
+    docs = spark.range(20000).select(F.col("id").alias("ordinal"), F.xxhash64("id").alias("tag"))
+    asked = docs.where("ordinal % 7 = 0")
+    kept = _maybe_asked(docs, asked)
+    assert asked.join(kept, ["ordinal", "tag"], "left_anti").isEmpty()
+    assert kept.count() < 1.1 * asked.count()
+    assert _maybe_asked(docs, asked.limit(0)).isEmpty()

@@ -36,6 +36,8 @@ NEIGHBOURS = 4
 PARITY_BITS = 1024
 #: Bytes that are kept of each shingle's hash to compare two sets.
 HASH_BYTES = 5
+#: Bits of the map that tells most texts without candidates before they are shuffled: 4 MB, whatever the corpus.
+ASKED_BITS = 1 << 25
 
 DESCRIBED = ["doc_id", "ordinal", "tag", "node", "size", "parity", "chunk", "counts"]
 
@@ -185,6 +187,16 @@ def _probe(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _maybe_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of docs whose key (ordinal, tag) may be in asked: all that are, and few others while the bit map is sparse."""
+    slot = F.pmod(F.xxhash64("ordinal", "tag"), F.lit(ASKED_BITS)) + 1  # the bit maps count from 1
+    bits = asked.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
+    return found.where(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).select(docs.columns)
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of docs (doc_id, text); other columns are ignored.
 
@@ -219,7 +231,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     pairs = reliable_checkpoint(spark, pairs.join(sides[0], "a").join(sides[1], "b").where(_may_link(percent)).select("a", "b"))
     long = merged.where("token is not null").select("token", F.col("a").alias("node"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(long.select("node")).distinct().join(one, "node").select("node", "one.*")
-    texts = docs.join(asked, ["ordinal", "tag"]).dropDuplicates(["ordinal", "tag"])  # repeated rows, already side by side
+    asked = reliable_checkpoint(spark, asked)
+    texts = _maybe_asked(docs, asked).join(asked, ["ordinal", "tag"]).dropDuplicates(["ordinal", "tag"])  # repeated rows, already side by side
     sets = reliable_checkpoint(spark, texts.select("node", "text").mapInArrow(lambda it: _pack_sets(it, words), "node long, shingles binary"))
     found = links(pairs)
     groups = connected_components(spark, found)
