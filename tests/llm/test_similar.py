@@ -93,7 +93,7 @@ def test_no_rows(spark):
 def test_the_bit_map_keeps_every_text_that_is_asked_for(spark):
     docs = spark.range(20000).select(F.col("id").alias("ordinal"), F.xxhash64("id").alias("tag"))
     asked = docs.where("ordinal % 7 = 0")
-    kept = _maybe_asked(docs, asked)
+    kept = _maybe_asked(docs, asked, "ordinal", "tag")
     assert asked.join(kept, ["ordinal", "tag"], "left_anti").isEmpty()
     assert kept.count() < 1.1 * asked.count()
-    assert _maybe_asked(docs, asked.limit(0)).isEmpty()
+    assert _maybe_asked(docs, asked.limit(0), "ordinal", "tag").isEmpty()

@@ -36,7 +36,7 @@ NEIGHBOURS = 4
 PARITY_BITS = 1024
 #: Bytes that are kept of each shingle's hash to compare two sets.
 HASH_BYTES = 5
-#: Bits of the map that tells most texts without candidates before they are shuffled: 4 MB, whatever the corpus.
+#: Bits of the map that rules out most rows nobody asks for before they are shuffled: 4 MB, whatever the corpus.
 ASKED_BITS = 1 << 25
 
 DESCRIBED = ["doc_id", "ordinal", "tag", "node", "size", "parity", "chunk", "counts"]
@@ -187,14 +187,21 @@ def _probe(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _maybe_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The rows of docs whose key (ordinal, tag) may be in asked: all that are, and few others while the bit map is sparse."""
-    slot = F.pmod(F.xxhash64("ordinal", "tag"), F.lit(ASKED_BITS)) + 1  # the bit maps count from 1
+def _maybe_asked(rows: DataFrame, asked: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key may be in asked: all that are, and few others while the bit map is sparse."""
+    slot = F.pmod(F.xxhash64(*key), F.lit(ASKED_BITS)) + 1  # the bit maps count from 1
     bits = asked.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     place = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
-    return found.where(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).select(docs.columns)
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
+    return found.where(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).select(rows.columns)
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets no link connects yet; the others cannot change a group."""
+    for side in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    return pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -224,7 +231,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     sides = [one.select(*(F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in ("node", "size", "parity"))) for side in "ab"]
 
     def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("mine")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("theirs")), "b")
+        known = _maybe_asked(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+        both = pairs.join(known.select(F.col("node").alias("a"), F.col("shingles").alias("mine")), "a").join(known.select(F.col("node").alias("b"), F.col("shingles").alias("theirs")), "b")
         return reliable_checkpoint(spark, both.select("a", "b", "mine", "theirs").mapInArrow(lambda it: _probe(it, percent), "a long, b long"))
 
     pairs = merged.where("token is null").select("a", "b").distinct()
@@ -232,10 +240,14 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     long = merged.where("token is not null").select("token", F.col("a").alias("node"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(long.select("node")).distinct().join(one, "node").select("node", "one.*")
     asked = reliable_checkpoint(spark, asked)
-    texts = _maybe_asked(docs, asked).join(asked, ["ordinal", "tag"]).dropDuplicates(["ordinal", "tag"])  # repeated rows, already side by side
+    texts = _maybe_asked(docs, asked, "ordinal", "tag").join(asked, ["ordinal", "tag"]).dropDuplicates(["ordinal", "tag"])  # repeated rows, already side by side
     sets = reliable_checkpoint(spark, texts.select("node", "text").mapInArrow(lambda it: _pack_sets(it, words), "node long, shingles binary"))
-    found = links(pairs)
+    found = links(reliable_checkpoint(spark, pairs.groupBy("b").agg(F.min("a").alias("a"))))  # one pair a set connects most of each group
     groups = connected_components(spark, found)
+    pairs = reliable_checkpoint(spark, _between_groups(pairs, groups))
+    if not pairs.isEmpty():
+        found = found.unionByName(links(pairs))
+        groups = connected_components(spark, found)
     if not long.isEmpty():
         long = long.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         long = reliable_checkpoint(spark, long)
