@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tunetrail.llm.repeated_bytes import remove_repeated_bytes
-from tunetrail.llm.repeated_words import remove_repeated_words
+from tunetrail.llm.repeated_words import remove_repeated_words, tree_nodes
 
 
 def _passages(seed: int) -> list[tuple[int | None, str | None]]:
@@ -78,6 +79,19 @@ def test_repeated_bytes_match_brute_force(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 5, 8, 50])
+def test_tree_nodes_match_equal_windows_up_to_the_last_token(window):
+    rng = np.random.default_rng(window)
+    passage = rng.integers(0, 3, window)
+    for between in range(12):
+        tokens = np.r_[passage, rng.integers(0, 3, between), passage].astype(np.uint64)
+        starts = np.arange(len(tokens) - window + 1)
+        windows = [tuple(tokens[at : at + window]) for at in starts]
+        nodes = tree_nodes(tokens, starts, window)
+        assert nodes[0] == nodes[-1]
+        assert len(set(zip(nodes.tolist(), windows, strict=True))) == len(set(nodes.tolist())) == len(set(windows))
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(docs).count() == 0

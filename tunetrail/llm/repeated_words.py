@@ -39,9 +39,9 @@ def tree_nodes(tokens: np.ndarray, starts: np.ndarray, window: int) -> np.ndarra
     depth = 1
     while depth < window:
         step = min(depth, window - depth)
-        node[inner[inner + step >= len(tokens)]] = inner[inner + step >= len(tokens)]
-        inner = inner[inner + step < len(tokens)]
+        ended, inner = inner[inner + step >= len(tokens)], inner[inner + step < len(tokens)]
         parent, edge = node[inner], node[inner + step]
+        node[ended] = ended  # only now, as their old names are edges of the others
         order = np.lexsort((edge, parent))
         inner, parent, edge = inner[order], parent[order], edge[order]
         new = np.ones(len(inner), bool)
