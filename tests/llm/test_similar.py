@@ -17,9 +17,9 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def _groups(rows) -> list[tuple]:
+def _roots(rows) -> list[int]:
+    """A row of each row's group, the same for all of the group."""
     sets = [_shingles(t) for _, t in rows]
-    order = [float("inf") if i is None else i for i, _ in rows]
     group = list(range(len(rows)))
     def find(i):
         while group[i] != i:
@@ -30,10 +30,15 @@ def _groups(rows) -> list[tuple]:
             b = sets[j]
             if a and b and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and 100 * len(a & b) >= 80 * len(a | b):
                 group[find(i)] = find(j)
+    return [find(i) for i in range(len(rows))]
+
+
+def _groups(rows) -> list[tuple]:
+    order, root = [float("inf") if i is None else i for i, _ in rows], _roots(rows)
     least: dict = {}
-    for i in range(len(rows)):
-        least[find(i)] = min(order[i], least.get(find(i), order[i]))
-    return [(i, len(s), None if least[find(k)] == float("inf") else least[find(k)]) for k, ((i, _), s) in enumerate(zip(rows, sets, strict=True))]
+    for i, r in zip(order, root, strict=True):
+        least[r] = min(i, least.get(r, i))
+    return [(i, len(_shingles(t)), None if least[r] == float("inf") else least[r]) for (i, t), r in zip(rows, root, strict=True)]
 
 
 def _rows(seed: int) -> list[tuple]:
@@ -51,6 +56,17 @@ def _rows(seed: int) -> list[tuple]:
     return [*rows, (900, None), (901, ""), (902, " \t"), (903, "One two"), (904, "one  TWO"), (905, "one two three"), (906, "a " * 5000), (None, rows[3][1]), (None, "only this one here"), rows[9], rows[9]]
 
 
+def _check_kept(rows: list[tuple], kept: list[tuple]) -> None:
+    """One row of each group stays, with the group's smallest doc_id."""
+    root, least = _roots(rows), [g for _, _, g in _groups(rows)]
+    groups: dict = {}
+    for row, r, g in zip(rows, root, least, strict=True):
+        groups.setdefault(row, []).append((r, g))
+    found = [groups[row].pop() if not _shingles(row[1]) else groups[row][0] for row in kept]
+    assert sorted(r for r, _ in found) == sorted(set(root))
+    assert [i for i, _ in kept] == [g for _, g in found]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_match_all_pairs(spark, seed):
     rows = _rows(seed)
@@ -59,6 +75,17 @@ def test_groups_match_all_pairs(spark, seed):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(repr(r.doc_id) for r in kept.collect()) == sorted({repr(g) for _, _, g in _groups(rows)})
+    _check_kept(rows, [(r.doc_id, r.text) for r in kept.collect()])
+
+
+def test_different_texts_of_one_doc_id_stay(spark):
+    """Made-up texts, several without a doc_id or with the same one."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2] + " more"), (7, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4]), (8, texts[5]), (None, None), (None, ""), (None, ""), (8, " \x0b\r\n"), (8, "\x1c")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    _check_kept(rows, [tuple(r) for r in kept])
+    assert len(kept) == 11
+    assert len(keep_one_per_group(spark.createDataFrame(rows[9:13], "doc_id long, text string")).collect()) == 4
 
 
 def test_long_texts_with_parity_maps_of_two_lengths(spark):

@@ -204,15 +204,10 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row of docs (doc_id, text); other columns are ignored.
+def _components(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """doc_id, ordinal, tag, size and component of every row; component is null for a text without words.
 
-    A document's set holds its distinct runs of ``words`` words, split at ASCII
-    white space, with A-Z as a-z; a shorter text is one run, and a text without
-    words has none and links with nothing. Two documents link when their sets'
-    Jaccard similarity is at least ``percent`` %. component_id is the smallest
-    doc_id reachable over links, its own included; a null doc_id is larger than
-    all others.
+    ordinal is doc_id with null as the largest, and tag a hash of the text.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -220,7 +215,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     described = reliable_checkpoint(spark, docs.mapInArrow(lambda it: _describe(it, words), "doc_id long, ordinal long, tag long, node long, size long, parity array<long>, chunk int, counts array<int>"))
     counts = described.where("chunk is not null").select("chunk", "counts").repartition("chunk").mapInArrow(_add_counts, "chunk int, counts array<long>").collect()
     if not counts:
-        return described.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        return described.select("doc_id", "ordinal", "tag", "size", F.col("node").alias("component"))
     frequency = np.concatenate([r.counts for r in sorted(counts)]).astype(np.uint64)
     frequency = np.minimum(frequency * np.uint64((1 << 20) - 1) // max(frequency.max(), np.uint64(1 << 20)) if frequency.max() >= 1 << 20 else frequency, np.uint64((1 << 20) - 1))
     described = described.where("chunk is null")
@@ -259,17 +254,36 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
         pairs = reliable_checkpoint(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if not pairs.isEmpty():
             groups = connected_components(spark, found.unionByName(links(pairs)))
-    rows = described.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return described.join(groups, "node", "left").select("doc_id", "ordinal", "tag", "size", F.coalesce("component", "node").alias("component"))
+
+
+def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """doc_id, n_shingles and component_id for every row of docs (doc_id, text); other columns are ignored.
+
+    A document's set holds its distinct runs of ``words`` words, split at ASCII
+    white space, with A-Z as a-z; a shorter text is one run, and a text without
+    words has none and links with nothing. Two documents link when their sets'
+    Jaccard similarity is at least ``percent`` %. component_id is the smallest
+    doc_id reachable over links, its own included; a null doc_id is larger than
+    all others.
+    """
+    rows = _components(docs, percent, words)
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "component", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """docs without near copies: of each group, one row of the smallest doc_id stays, with all its columns."""
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    first = similar_groups(docs, percent, words).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(order.alias("first_of_group")).distinct()
-    kept = docs.drop("first_of_group").withColumn("first_of_group", order).join(first, "first_of_group")
-    return kept.dropDuplicates(["first_of_group"]).select(docs.columns)
+    """docs without near copies: of each group, one row of the smallest doc_id stays, with all its columns.
+
+    Rows that share a doc_id, or have none, are told apart by their text. Texts
+    without words are in no group, so all of them stay.
+    """
+    text = F.col("text").cast("string")
+    rows = _components(docs, percent, words).where("component is not null")
+    first = rows.groupBy("component").agg(F.min(F.struct("ordinal", "tag")).alias("first")).select(F.col("first.ordinal").alias("first_of_group"), F.col("first.tag").alias("first_text"))
+    named = docs.withColumns({"first_of_group": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "first_text": F.xxhash64(text)})
+    kept = named.join(first, ["first_of_group", "first_text"]).dropDuplicates(["first_of_group", "first_text"]).select(docs.columns)
+    return kept.unionByName(docs.where(~F.coalesce(text.rlike(r"[^ \t-\r]"), F.lit(False))))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
