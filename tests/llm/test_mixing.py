@@ -49,6 +49,15 @@ def test_mix_meets_targets_and_texts_hold_what_it_takes(spark):
     assert all((r.doc_id, w) in known for r in texts for w in r.text.split())
 
 
+@pytest.mark.parametrize("shard_blocks", [7, 1 << 16])
+def test_small_sources_meet_their_targets(spark, shard_blocks):
+    """Sources of a few words beside a large one, in one output shard and in many."""
+    sizes = {"a": 5, "b": 20, "c": 100, "d": 1, "e": 64, "f": 65, "g": 20_000}
+    docs = spark.createDataFrame([(i, " ".join(["word"] * n), s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    for r in mix_sources(docs, shard_blocks=shard_blocks).collect():
+        assert sum(t.length * t.times for t in r.takes or []) == pytest.approx(r.target, rel=0.02), r.source
+
+
 def test_permutations():
     for size in (1, 2, 3, 10, 1000):
         found = permute(np.arange(size), np.full(size, size), np.full(size, np.uint64(5)))

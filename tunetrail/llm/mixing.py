@@ -74,23 +74,25 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def _draw_shards(spark: SparkSession, sources: pd.DataFrame, block: int, shard_blocks: int, seed: int) -> DataFrame:
-    """shard, rank and blocks: how many blocks each output shard takes of each source."""
-    total = float(sources["target"].sum())
-    n_blocks = int(np.ceil(total / block))
-    weight = (sources["target"] / max(total, 1.0)).to_numpy()
+def _draw_shards(spark: SparkSession, sources: pd.DataFrame, n_blocks: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
+    """shard, rank and blocks: how many blocks each output shard takes of each source, which has ``n_blocks`` by rank.
+
+    A source's blocks hold fewer words on average than a full one, as its last is
+    cut short. Its draws are spread evenly over the shards from a random start, so
+    that over all shards they miss its target by less than a block.
+    """
     ranks = sources["rank"].to_numpy()
+    slots = sources["target"].to_numpy(np.float64) * n_blocks[ranks] / np.maximum(sources["source_size"].to_numpy(np.float64), 1)
+    total = int(np.ceil(slots.sum()))
+    begin = np.random.default_rng(seed).random(len(ranks))[ranks]
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in batch["id"]:
-                size = min(shard_blocks, n_blocks - shard * shard_blocks)
-                sure = np.floor(size * weight)  # only what is left after whole blocks is left to chance
-                rest = size * weight - sure
-                extra = np.random.default_rng([seed, shard]).multinomial(round(rest.sum()), rest / max(rest.sum(), 1e-9)) if rest.sum() > 0.5 else 0
-                yield pd.DataFrame({"shard": shard, "rank": ranks, "blocks": (sure + extra).astype(np.int64)})
+                before, after = (np.floor(slots * (min(s * shard_blocks, total) / total) + begin) for s in (shard, shard + 1))
+                yield pd.DataFrame({"shard": shard, "rank": ranks, "blocks": (after - before).astype(np.int64)})
 
-    return spark.range(-(-n_blocks // shard_blocks)).mapInPandas(draw, "shard long, rank int, blocks long")
+    return spark.range(-(-total // shard_blocks)).mapInPandas(draw, "shard long, rank int, blocks long")
 
 
 def _lay_out(keys: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
                 yield pd.DataFrame({"rank": np.int32(rank), "block": found, "times": times})
 
     first = F.sum("blocks").over(Window.partitionBy("rank").orderBy("shard")) - F.col("blocks")
-    slots = _draw_shards(spark, sources, block, shard_blocks, seed).withColumn("first", first).where("blocks > 0").repartition("shard", "rank")
+    slots = _draw_shards(spark, sources, n_blocks, shard_blocks, seed).withColumn("first", first).where("blocks > 0").repartition("shard", "rank")
     taken = slots.mapInPandas(take, TAKES).groupBy("rank", "block").agg(F.sum("times").alias("times"))
     last = F.floor((F.col("start") + F.col("size") - 1) / block)
     pieces = (
