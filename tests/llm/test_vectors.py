@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tunetrail.llm import vectors
 from tunetrail.llm.vectors import near_vectors
 
 
@@ -70,3 +71,21 @@ def test_recall_of_planted_neighbours(spark):
     print("recall", found / len(x))
     assert 0.95 * len(x) <= found <= len(x)
     assert all(r.component_id in (r.vec_id, r.vec_id - len(x)) for r in got)
+
+
+def test_crowded_cells_are_searched_in_bounded_groups(spark, monkeypatch):
+    """One cell for all vectors at first: a third of them in a tight heap, the others far apart."""
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(vectors, "SLICE_ROWS", 256)
+    dealt, deal = [], vectors._deal
+    monkeypatch.setattr(vectors, "_deal", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(size=16) + rng.normal(size=(700, 16)) * 0.15, rng.normal(size=(1400, 16))])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cells=1).collect()
+    want, _ = _brute(rows)
+    found = np.array([r.n_links for r in sorted(got)])
+    assert (found <= want).all() and found.sum() >= 0.97 * want.sum() > 0
+    groups = [r["count"] for r in dealt[0].groupBy("cell", "block", "slice").count().collect()]
+    assert max(groups) <= 1.5 * (64 + 256)
+    assert sum(groups) < len(x) * len(x) / 64

@@ -3,8 +3,9 @@
 Vectors live in the coarse cell of their nearest centre, as codes of what is
 left after subtracting it. A vector is compared with the cells whose border it
 is close to: table lookups on the codes rule out most of a cell, and the exact
-cosine of the rest decides. Equal vectors are merged first, and a crowded cell
-is split into blocks that are searched apart.
+cosine of the rest decides. Equal vectors are merged first. A crowded cell gets
+finer centres of its own; what stays crowded is split into blocks, and the
+vectors compared with a block into slices, which are all searched apart.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetrail.llm.tokens import mix
 from tunetrail.operators.graph import connected_components
 from tunetrail.sources.storage import reliable_checkpoint
 
@@ -25,6 +27,10 @@ from tunetrail.sources.storage import reliable_checkpoint
 SAMPLE_ROWS = 20_000
 #: Vectors of one cell that one task searches.
 BLOCK_ROWS = 2048
+#: Vectors that one task compares with them.
+SLICE_ROWS = 16384
+#: How often crowded cells are divided, and into how many at most.
+DIVISIONS, PARTS = 4, 64
 
 
 @dataclass
@@ -48,14 +54,16 @@ class Index:
         """Rows and cells: each row's own cell and those whose border lies within ``reach``."""
         gap = (x**2).sum(1)[:, None] - 2 * x @ self.centres.T + (self.centres**2).sum(1)
         home = gap.argmin(1)
-        apart = np.sqrt(np.maximum(((self.centres[home][:, None] - self.centres[None]) ** 2).sum(2), 1e-12))
+        norms = (self.centres**2).sum(1)
+        apart = np.sqrt(np.maximum(norms[home][:, None] - 2 * self.centres[home] @ self.centres.T + norms, 1e-12))
         border = (gap - gap[np.arange(len(x)), home][:, None]) / (2 * apart)
         border[np.arange(len(x)), home] = 0
         return np.nonzero(border <= reach)
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(1) - 2 * x @ centres.T).argmin(1)
+    norms = (centres**2).sum(1)
+    return np.concatenate([np.zeros(0, np.int64), *((norms - 2 * x[at : at + 1024] @ centres.T).argmin(1) for at in range(0, len(x), 1024))])
 
 
 def _cluster(x: np.ndarray, k: int, seed: int = 0, rounds: int = 12) -> np.ndarray:
@@ -72,7 +80,10 @@ def _cluster(x: np.ndarray, k: int, seed: int = 0, rounds: int = 12) -> np.ndarr
 
 def fit_index(sample: np.ndarray, cells: int, subspaces: int = 8, codes: int = 64) -> Index:
     """An index fitted on unit vectors; dimensions are split into at most ``subspaces`` equal runs."""
-    centres = _cluster(sample, cells)
+    return _with_books(sample, _cluster(sample, cells), subspaces, codes)
+
+
+def _with_books(sample: np.ndarray, centres: np.ndarray, subspaces: int = 8, codes: int = 64) -> Index:
     rest = sample - centres[_nearest(sample, centres)]
     runs = next(n for n in range(min(subspaces, sample.shape[1]), 0, -1) if sample.shape[1] % n == 0)
     return Index(centres, np.stack([_cluster(p, codes, i) for i, p in enumerate(np.split(rest, runs, axis=1))]))
@@ -126,27 +137,17 @@ def _linked(same: DataFrame, least: float, cells: int | None) -> DataFrame:
     index = fit_index(sample, cells or min(1024, max(1, total // 128)))
     far = np.sqrt(2 - 2 * least)  # distance of unit vectors at the bound
     reach = far * min(1.0, 3.5 / np.sqrt(sample.shape[1]))  # their difference seldom points more at a border
-    sizes = dict(same.mapInArrow(lambda it: _homes(it, index), "cell int, n long").groupBy("cell").agg(F.sum("n")).collect())
-    blocks = np.array([-(-sizes.get(c, 0) // BLOCK_ROWS) for c in range(len(index.centres))])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once in a block of its own cell, and as a query in every block of the cells it probes."""
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                x, node = _unit(part.column("embedding")), part.column("node").to_numpy()
-                home = index.homes(x)
-                row, cell = index.probes(x, reach)
-                row, cell = np.repeat(row, blocks[cell]), np.repeat(cell, blocks[cell])
-                first = np.r_[True, (row[1:] != row[:-1]) | (cell[1:] != cell[:-1])] if len(row) else np.zeros(0, bool)
-                block = np.arange(len(row)) - np.flatnonzero(first)[np.cumsum(first) - 1] if len(row) else row
-                own = (cell == home[row]) & (block == node[row] % np.maximum(blocks[cell], 1))
-                out = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), pa.array(block, pa.int32()), pa.array(own), *out.columns], ["cell", "block", "own", *out.schema.names])
+    counts = _counts(same, index, reach)
+    for _ in range(DIVISIONS):
+        if counts[0].max() <= BLOCK_ROWS:
+            break
+        index = _with_books(sample, _divide(same, index, counts[0]))
+        counts = _counts(same, index, reach)
+    dealt = _deal(same, index, reach, *counts)
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         x, node, copies = _unit(list(group["embedding"])), group["node"].to_numpy(), group["copies"].to_numpy()
-        stored = np.flatnonzero(group["own"].to_numpy())
+        stored, asking = np.flatnonzero(group["own"].to_numpy()), np.flatnonzero(group["asks"].to_numpy())
         if not len(stored):
             return pd.DataFrame({"node": [], "root": [], "n_links": []})
         home = np.full(len(stored), group["cell"].iloc[0])
@@ -156,15 +157,16 @@ def _linked(same: DataFrame, least: float, cells: int | None) -> DataFrame:
         norms = (coded**2).sum(1)
         offset = x - index.centres[home[0]]
         root, n_links = np.arange(len(node)), np.zeros(len(node), np.int64)
-        for at in range(0, len(node), 256):
-            query = offset[at : at + 256]
+        for at in range(0, len(asking), 256):
+            asks = asking[at : at + 256]
+            query = offset[asks]
             # distance from a query to a coded vector: table lookups, one for each part of the code
             gap = np.zeros((len(query), len(stored)))
             for i, (part, book) in enumerate(zip(np.split(query, len(index.books), axis=1), index.books, strict=True)):
                 gap += (((part[:, None] - book[None]) ** 2).sum(2))[:, codes[:, i]]
             q, s = np.nonzero(gap <= (far + error + 1e-6) ** 2)
-            exact = np.einsum("ij,ij->i", x[at + q], x[stored[s]]) >= least
-            q, s = at + q[exact], stored[s[exact]]
+            exact = np.einsum("ij,ij->i", x[asks[q]], x[stored[s]]) >= least
+            q, s = asks[q[exact]], stored[s[exact]]
             q, s = q[node[q] != node[s]], s[node[q] != node[s]]
             np.add.at(n_links, q, copies[s])
             for a, b in zip(q.tolist(), s.tolist(), strict=True):
@@ -178,15 +180,85 @@ def _linked(same: DataFrame, least: float, cells: int | None) -> DataFrame:
         linked = np.flatnonzero((n_links > 0) | (np.bincount(root, minlength=len(root))[root] > 1))
         return pd.DataFrame({"node": node[linked], "root": node[root[linked]], "n_links": n_links[linked]})
 
-    dealt = same.select("node", "copies", "embedding").mapInArrow(deal, "cell int, block int, own boolean, node long, copies long, embedding array<double>")
-    return dealt.groupBy("cell", "block").applyInPandas(search, "node long, root long, n_links long")
+    return dealt.groupBy("cell", "block", "slice").applyInPandas(search, "node long, root long, n_links long")
+
+
+def _counts(same: DataFrame, index: Index, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, how many vectors live in it and how many are compared with it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(index.centres)), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                x = _unit(batch.column("embedding").slice(at, 1024))
+                total += [np.bincount(c, minlength=total.shape[1]) for c in (index.homes(x), index.probes(x, reach)[1])]
+        cell = np.flatnonzero(total.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[0, cell]), pa.array(total[1, cell])], ["cell", "own", "asking"])
+
+    counts = np.zeros((2, len(index.centres)), np.int64)
+    for cell, own, asking in same.select("embedding").mapInArrow(count, "cell long, own long, asking long").groupBy("cell").agg(F.sum("own"), F.sum("asking")).collect():
+        counts[:, cell] = own, asking
+    return counts[0], counts[1]
 
 
-def _homes(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            cell, n = np.unique(index.homes(_unit(batch.column("embedding"))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), pa.array(n, pa.int64())], ["cell", "n"])
+def _divide(same: DataFrame, index: Index, sizes: np.ndarray) -> np.ndarray:
+    """The centres, with those of crowded cells replaced by several that are fitted on a sample of the cell."""
+    parts = np.where(sizes > BLOCK_ROWS, np.minimum(PARTS, -(-2 * sizes // BLOCK_ROWS)), 0)
+    share = np.minimum(1.0, 32 * parts / np.maximum(sizes, 1))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cell = index.homes(_unit(batch.column("embedding")))
+                drawn = np.flatnonzero(mix(batch.column("node").to_numpy().view(np.uint64)) / 2.0**64 < share[cell])
+                yield pa.RecordBatch.from_arrays([pa.array(cell[drawn]), *batch.take(pa.array(drawn)).columns], ["cell", "node", "embedding"])
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        cell = int(group["cell"].iloc[0])
+        return pd.DataFrame({"cell": cell, "centre": list(_cluster(_unit(list(group.sort_values("node")["embedding"])), int(parts[cell])))})
+
+    drawn = same.select("node", "embedding").mapInArrow(draw, "cell long, node long, embedding array<double>")
+    finer = sorted((r.cell, r.centre) for r in drawn.groupBy("cell").applyInPandas(fit, "cell long, centre array<double>").collect())
+    if not finer:
+        return index.centres
+    return np.concatenate([np.delete(index.centres, list({cell for cell, _ in finer}), axis=0), np.array([centre for _, centre in finer])])
+
+
+def _deal(same: DataFrame, index: Index, reach: float, sizes: np.ndarray, asking: np.ndarray) -> DataFrame:
+    """Each vector in a block of its own cell (own), and in one slice of every block of the cells it probes (asks).
+
+    A block's own vectors are in all its slices.
+    """
+    blocks, slices = -(-sizes // BLOCK_ROWS), np.maximum(1, -(-asking // SLICE_ROWS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                x, node = _unit(part.column("embedding")), part.column("node").to_numpy()
+                home = index.homes(x)
+                row, cell = index.probes(x, reach)
+                block, each = _numbered(blocks[cell])
+                row, cell = row[each], cell[each]
+                piece = (node[row] >> 32) % slices[cell]
+                own = (cell == home[row]) & (block == node[row] % np.maximum(blocks[cell], 1))
+                other, stored = _numbered(slices[home])
+                rest = other != (node[stored] >> 32) % slices[home[stored]]
+                other, stored = other[rest], stored[rest]
+                asks = np.r_[np.ones(len(row), bool), np.zeros(len(stored), bool)]
+                keys = [np.r_[cell, home[stored]], np.r_[block, node[stored] % blocks[home[stored]]], np.r_[piece, other], np.r_[own, np.ones(len(stored), bool)], asks]
+                row = np.r_[row, stored]
+                for to in range(0, len(row), 8192):  # a vector may go to many blocks
+                    out = part.take(pa.array(row[to : to + 8192]))
+                    yield pa.RecordBatch.from_arrays([*(pa.array(k[to : to + 8192]) for k in keys), *out.columns], ["cell", "block", "slice", "own", "asks", *out.schema.names])
+
+    return same.select("node", "copies", "embedding").mapInArrow(deal, "cell long, block long, slice long, own boolean, asks boolean, node long, copies long, embedding array<double>")
+
+
+def _numbered(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """0 to times - 1 for each entry, and the entry that each number belongs to."""
+    each = np.repeat(np.arange(len(times)), times)
+    return np.arange(len(each)) - (np.cumsum(times) - times)[each], each
 
 
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
