@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from tunetrail.sources.storage import run_dir
 #: Bytes of context, and of those the ones that all tasks know a table for: at most 2**24 nodes, far fewer in any text.
 CONTEXT, TOP = 5, 2
 #: Bytes of text in a block, and in one step of a task.
-BLOCK_BYTES, STEP_BYTES = 32 << 20, 4 << 20
+BLOCK_BYTES, STEP_BYTES = 32 << 20, 1 << 20
 #: Stands before and after each text.
 END = b"\n"
 #: Keys of grams are positive, those of words negative; this one is a text's end.
@@ -64,7 +65,7 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     if not len(keys):
         return keys, keys
     if counts is not None:
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # fast on runs that are sorted already
         keys, counts = keys[order], counts[order]
     else:
         keys = np.sort(keys)
@@ -81,6 +82,8 @@ def _ask(texts: pa.Table) -> pa.Table:
             for keys in (grams, words, np.full(len(first) - 1, END_KEY)):
                 keys, counts = _counted(keys)
                 found.append((keys, counts * learns))
+            if len(found) > 12:  # keep distinct keys only
+                found = [_counted(*map(np.concatenate, zip(*found, strict=True)))]
     keys, counts = _counted(*map(np.concatenate, zip(*found, strict=True)))
     return pa.table([pa.array(keys), pa.repeat(texts.column("block")[0], len(keys)), pa.array(counts)], names=["key", "block", "n"])
 
@@ -218,8 +221,8 @@ def score_texts(docs: DataFrame, learns: str) -> DataFrame:
         schema = schema.add(name, kind)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, values = answers.column("key").combine_chunks(), answers.column("value").to_numpy()
-        look_up = lambda wanted: values[pc.index_in(pa.array(wanted), value_set=keys).to_numpy()]
+        keys, values = pd.Index(answers.column("key").to_numpy()), answers.column("value").to_numpy()
+        look_up = lambda wanted: values[keys.get_indexer(wanted)]
         (ends,) = look_up([END_KEY])
         found = []
         for grams, gram_starts, words, first in _steps(pc.struct_field(texts.column("doc"), "text").cast(pa.string())):
