@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +24,22 @@ def approx_track_listeners(spark: SparkSession, tables_dir: str, precision: int
 
 
 def approx_heavy_tracks(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
-    """Tracks holding at least `share` of all plays, with their play counts.
+    """Tracks holding at least `share` of all plays, with estimated play counts.
 
-    Counts come from one aggregation with map-side partial counts, whose
-    memory per task is bounded by the tracks it sees (and spills beyond);
-    the total is the sum of those counts, so the log is read once.
+    One pass with a frequent-items sketch, whose size follows from `share` and
+    not from the number of tracks. An estimate is never too low, and too high
+    by at most about 1% of the least count asked for; up to some 100 / share
+    different tracks, all counts are exact.
     """
-    counts = (
-        read_table(spark, tables_dir, "listens")
-        .groupBy("artist", "title")
-        .agg(F.count("*").alias("plays"))
-    )
-    total = counts.agg(F.sum("plays")).scalar()
-    heavy = counts.filter(F.col("plays") >= F.lit(share) * total)
-    return heavy.select("artist", "title", F.col("plays").cast("double"))
+    return heavy_tracks(read_table(spark, tables_dir, "listens"), share)
+
+
+def heavy_tracks(plays: DataFrame, share: float) -> DataFrame:
+    tracked = 1 << ceil(log2(130 / share))
+    track = F.to_json(F.struct("artist", "title"))
+    found = plays.agg(F.call_function("approx_top_k", track, F.lit(ceil(2 / share)), F.lit(tracked)).alias("top"), F.count("*").alias("total"))
+    heavy = found.select("total", F.inline("top")).filter(F.col("count") >= F.lit(share) * F.col("total"))
+    return heavy.select(F.from_json("item", "artist string, title string").alias("track"), F.col("count").cast("double").alias("plays")).select("track.*", "plays")
 
 
 def sample_plays(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -52,7 +56,7 @@ EXACT_TRACK_LISTENERS_SQL = """
 SELECT artist, title, CAST(count(DISTINCT username) AS DOUBLE) AS listeners
 FROM listens WHERE artist IS NOT NULL AND title IS NOT NULL GROUP BY artist, title"""
 
-HEAVY_TRACKS_SQL = """
+APPROX_HEAVY_TRACKS_SQL = """
 SELECT artist, title, CAST(plays AS DOUBLE) AS plays FROM (
   SELECT artist, title, count(*) AS plays, sum(count(*)) OVER () AS total FROM listens GROUP BY artist, title)
 WHERE plays >= 0.001 * total"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions import parse_day
 from tunetrail.operators import catalog as cat
-from tunetrail.operators import pages
+from tunetrail.operators import catalog_history as history
+from tunetrail.operators import pages, spelling
 from tunetrail.plans.sql import duck_fold
 from tunetrail.sources import (
     checkpoint_bounds,
@@ -26,6 +27,7 @@ from tunetrail.sources import (
     write_catalog,
 )
 from tunetrail.sources import write_checkpoint as store_checkpoint
+from tunetrail.sources.checkpoint import format_day
 
 # Default run day of an ingestion: the day after the fetched window.
 INGEST_DAY = "2026-01-31"
@@ -123,6 +125,24 @@ def upsert_catalog(spark: SparkSession, tables_dir: str, out: str | None = None)
     return current
 
 
+def catalog_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """From when to when each track's metadata held, from all daily snapshots.
+
+    Snapshots are added one by one, as on each ingestion day; adding one reads
+    only that day's rows and the history stored so far.
+    """
+    target = out or run_dir(spark, "catalog_history")
+    snapshots = read_table(spark, tables_dir, "catalog")
+    for day in sorted(r.date for r in snapshots.select("date").distinct().collect()):
+        history.add_snapshot(spark, target, snapshots.filter(F.col("date") == F.lit(day)), day)
+    return history.read_history(spark, target)
+
+
+def suggest_track_matches(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """For played tracks without metadata, the known track nearest in spelling, to repair typos and stray spaces."""
+    return spelling.suggest_matches(read_table(spark, tables_dir, "listens"), read_table(spark, tables_dir, "track_info"), max_distance)
+
+
 # ---- history pages and the ingestion window --------------------------------
 
 
@@ -163,8 +183,8 @@ def write_checkpoint(
     current = read_state_day(read_table(spark, tables_dir, "ingest_state"))
     if current is not None:
         store_checkpoint(spark, target, current)
-    store_checkpoint(spark, target, parse_day(as_of))
-    return spark.read.text(target)
+    kept = store_checkpoint(spark, target, parse_day(as_of))
+    return spark.read.text(target).where(F.col("value") == format_day(kept))
 
 
 # ---- DuckDB SQL of the expected results ------------------------------------------------------
@@ -273,3 +293,12 @@ SELECT title, artist, genre, duration, lookup_ok, date AS updated FROM (
       ORDER BY lookup_ok DESC, CASE WHEN lookup_ok THEN date END DESC, date ASC) AS pick
   FROM ({_repaired_sql("TRUE")}))
 WHERE pick = 1"""
+
+CATALOG_HISTORY_SQL = f"""
+WITH rows AS (
+  SELECT *, dense_rank() OVER (ORDER BY date) AS n FROM ({_repaired_sql("TRUE")})),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY artist_key, title_key, artist, title, genre, duration, lookup_ok ORDER BY date) AS run
+  FROM rows)
+SELECT artist_key, title_key, artist, title, genre, duration, lookup_ok, min(date) AS valid_from, max(date) AS valid_to
+FROM runs GROUP BY artist_key, title_key, artist, title, genre, duration, lookup_ok, run"""

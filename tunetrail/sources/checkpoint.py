@@ -1,7 +1,8 @@
-"""The ingestion checkpoint: one line holding the last completed day, 'd-M-yyyy'.
+"""The ingestion checkpoint: the last completed day, as lines 'd-M-yyyy'.
 
-The checkpoint is a control value, not data: reading it returns one scalar
-and writing it rewrites one line.
+The checkpoint is a control value, not data. A new day is added as a file of
+its own and the latest day counts, so nothing is ever replaced: a crash at any
+moment leaves the old day or the new one, never none.
 """
 
 from __future__ import annotations
@@ -55,11 +56,10 @@ def _read_state(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_checkpoint(spark: SparkSession, path: str, day: str | dt.date) -> dt.date:
-    """Stores day unless the stored day is later; returns the day kept."""
+    """Stores day unless the stored day is as late or later; returns the day that counts."""
     new = parse_day(day)
     old = read_checkpoint(spark, path)
-    keep = max(new, old) if old else new
-    spark.createDataFrame([(format_day(keep),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
-    return keep
+    if old and old >= new:
+        return old
+    spark.createDataFrame([(format_day(new),)], "value string").coalesce(1).write.mode("append").text(path)
+    return new
