@@ -53,3 +53,11 @@ def test_sessions_never_window_a_whole_listener(spark, sf01):
     windows = [line for line in text.splitlines() if line.strip().startswith("Arguments:") and "windowspecdefinition" in line]
     big = [w for w in windows if "windowspecdefinition(username#" in w and "start_song" in w]
     assert big and all("bucket" in w for w in big)
+
+
+def test_sessions_read_the_play_log_once(spark, sf01):
+    for query in (sessions.listening_sessions, sessions.skip_rate):
+        df = query(spark, sf01)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("listens.parquet") == 1 and "ReusedExchange" in final

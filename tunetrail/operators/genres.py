@@ -28,7 +28,9 @@ def current_catalog(snapshot: DataFrame) -> DataFrame:
     """
     rows = with_keys(snapshot.filter(F.col("duration") != -1))
     order = [-F.col("duration"), F.col("genre"), F.col("artist"), F.col("title")]
-    return _pick(rows, order, ["artist", "title", "genre", "duration"])
+    # The keys are folded anew from the chosen names. They are equal, but a join on them
+    # then shuffles this side by itself, and only such a join can split a hot track's plays.
+    return with_keys(_pick(rows, order, ["artist", "title", "genre", "duration"]).drop(*KEY))
 
 
 def join_catalog(plays: DataFrame, catalog: DataFrame) -> DataFrame:

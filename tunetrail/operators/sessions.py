@@ -81,6 +81,9 @@ def sessionize(intervals: DataFrame, tolerance: int = 10, bucket_seconds: int =
         return c.isNotNull() & c.between(-tolerance, tolerance)
 
     rows = intervals.withColumn("bucket", ((s - F.pmod(s, F.lit(bucket_seconds))) / bucket_seconds).cast("long"))
+    # The join below implies this filter for one of its two branches only; stated here,
+    # both branches are alike and share one scan and shuffle of the plays.
+    rows = rows.filter(F.col("bucket").isNotNull())
     w = _in_bucket()
     rows = rows.withColumn("inner_gap", s - F.lag("end_song").over(w))
     rows = rows.withColumn("ibrk", (F.col("inner_gap").isNotNull() & ~within(F.col("inner_gap"))).cast("int"))
