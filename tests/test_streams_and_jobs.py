@@ -204,6 +204,7 @@ def test_retry_lands_the_plays_of_failed_users_once(spark, sf01):
         assert set(rows) == expected > before
         counts.append(len(rows))
     assert counts[0] == counts[1]
+    assert not spark.read.parquet(f"{retried}/failed_users").isEmpty() and ingestion_plans.waiting_users(spark, retried).isEmpty()
 
 
 def test_plays_forty_days_late_still_count(spark, tmp_path):

@@ -17,7 +17,7 @@ from tunetrail.operators import recommend, taste
 from tunetrail.operators.catalog import with_keys
 from tunetrail.operators.catalog import KEY
 from tunetrail.operators.graph import friend_components, friend_influence
-from tunetrail.plans import approx, catalog, charts, genres, graph, models, sessions
+from tunetrail.plans import approx, catalog, charts, genres, graph, listeners, models, sessions
 from tunetrail.plans.sql import duck_fold
 from tunetrail.sources import read_table
 
@@ -165,7 +165,8 @@ def test_duck_fold_matches_spark_lower_on_every_stored_name(spark, sf01):
     "module,query",
     [(charts, "track_chart_all"), (charts, "user_top_tracks"), (genres, "genre_plays_weekly"),
      (sessions, "listening_sessions"), (genres, "unmatched_plays"), (catalog, "catalog_changes"),
-     (catalog, "upsert_catalog"), (catalog, "build_catalog"), (sessions, "repeat_listens")],
+     (catalog, "upsert_catalog"), (catalog, "build_catalog"), (sessions, "repeat_listens"),
+     (catalog, "catalog_history"), (listeners, "simultaneous_plays"), (listeners, "friend_compatibility"), (listeners, "listener_year_review")],
 )
 def test_odd_rows_match_expected_sql(spark, module, query):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -38,7 +38,9 @@ from tunetrail.sources import (
     write_checkpoint,
     write_listens,
 )
+from tunetrail.sources.storage import reliable_checkpoint
 
+FAILED_USER = "username string, data date"
 
 
 @dataclass
@@ -67,13 +69,15 @@ def ingest(
     max_degree: int = 200,
     history: DataFrame | None = None,
     full_refresh: bool = False,
+    users: DataFrame | None = None,
 ) -> IngestResult:
     """Runs one daily ingestion into the store at root.
 
     history, if given, is play history kept outside the store (an older
     log); the store's own play log is always part of the history. Users
     whose pages failed are stored under failed_users/data=<run day>, from
-    where retry_failed_users lands their plays later.
+    where retry_failed_users lands their plays later. users, if given, are
+    the listeners to land, instead of those chosen from the friend graph.
 
     The catalog covers every spelling of the batch and of all history. The
     spellings are kept in the store (track_keys/as_of=<run day>), so a run
@@ -84,15 +88,17 @@ def ingest(
     last = _window_start(spark, f"{root}/run_windows/{parse_day(as_of).isoformat()}", read_checkpoint(spark, state_path))
     lo, hi = pages.window_bounds(last, as_of)
 
-    reach = graph.friend_reach(spark, graph.followed_edges(friends, max_degree), seeds, depth)
-    users = graph.select_users(reach, limit)
+    if users is None:
+        reach = graph.friend_reach(spark, graph.followed_edges(friends, max_degree), seeds, depth)
+        users = graph.select_users(reach, limit)
     failed = pages.failed_users(play_pages.join(users.select("username"), "username", "left_semi"))
     batch = pages.ingest_window(pages.flatten_play_pages(play_pages, users), lo, hi)
 
     keys = _run_keys(spark, root, batch, listens_path, history, as_of, full_refresh)
     snapshot = cat.build_catalog(keys, track_info)
     write_catalog(snapshot, catalog_path, as_of)
-    if last is None and path_exists(spark, listens_path):  # without a checkpoint the window may reach into stored days, whose plays must stay
+    # without a checkpoint, or after a retry, the days of the window may hold plays of others, which must stay
+    if path_exists(spark, listens_path) and (last is None or path_exists(spark, f"{root}/retried_users")):
         playlog.merge_plays(spark, listens_path, batch)
     else:
         write_listens(batch, listens_path)
@@ -111,16 +117,27 @@ def _window_start(spark: SparkSession, path: str, checkpoint: dt.date | None) ->
     return checkpoint
 
 
+def waiting_users(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners whose plays are still missing, with the run day (data) that missed them."""
+    waiting = spark.read.schema(FAILED_USER).parquet(f"{root}/failed_users")
+    if path_exists(spark, f"{root}/retried_users"):
+        waiting = waiting.join(spark.read.schema(FAILED_USER).parquet(f"{root}/retried_users"), ["username", "data"], "left_anti")
+    return waiting
+
+
 def retry_failed_users(spark: SparkSession, root: str, play_pages: DataFrame) -> None:
     """Lands the plays that earlier runs missed because a page of their listener failed.
 
-    play_pages is a later fetch. For every listener recorded under
-    failed_users whose pages all succeed now, the plays in the windows of the
-    failed runs are merged into the play log; others wait for the next retry.
-    A play is never stored twice, so a retry can be repeated. The plays' track
-    spellings are kept beside those of the runs, for the next catalog.
+    play_pages is a later fetch. For every waiting listener whose pages all
+    succeed now, the plays in the windows of the failed runs are merged into the
+    play log, and the listener is taken off the list (retried_users holds those
+    done); others wait for the next retry. A play is never stored twice, so a
+    retry that stopped halfway can be repeated. The checkpoint stays as it is.
+    The plays' track spellings are kept beside those of the runs, for the next
+    catalog.
     """
-    failed = spark.read.schema("username string, data date").parquet(f"{root}/failed_users")
+    answered = play_pages.select("username").distinct().join(pages.failed_users(play_pages), "username", "left_anti")
+    failed = reliable_checkpoint(spark, waiting_users(spark, root).join(answered, "username", "left_semi"))
     run_day = F.regexp_extract("_metadata.file_path", r"run_windows/([0-9-]+)/", 1).cast("date")
     starts = spark.read.text(f"{root}/run_windows/*").select(run_day.alias("data"), F.col("value").try_cast("date").alias("start"))
     windows = failed.join(starts, "data").select(
@@ -137,6 +154,7 @@ def retry_failed_users(spark: SparkSession, root: str, play_pages: DataFrame) ->
         keys = keys.subtract(_read_keys(spark, kept))
     keys.write.mode("append").parquet(kept)
     playlog.merge_plays(spark, f"{root}/listens", missed)
+    failed.write.mode("append").parquet(f"{root}/retried_users")
 
 
 def _read_keys(spark: SparkSession, path: str) -> DataFrame:
