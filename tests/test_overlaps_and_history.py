@@ -13,9 +13,12 @@ from tunetrail.operators.catalog import repair_snapshot
 from tunetrail.operators.compatibility import friend_compatibility
 from tunetrail.operators.genres import current_catalog, join_catalog
 from tunetrail.operators.overlaps import simultaneous_plays
+from tunetrail.operators.periods import filter_period
 from tunetrail.operators.review import year_review
+from tunetrail.plans import catalog as catalog_plans
+from tunetrail.plans import jobs
 from tunetrail.plans.approx import heavy_tracks
-from tunetrail.sources import run_dir
+from tunetrail.sources import read_play_log, run_dir
 from tunetrail.sources.checkpoint import read_checkpoint, write_checkpoint
 
 
@@ -144,3 +147,26 @@ def test_heavy_tracks_stay_within_bounds_when_tracks_outnumber_the_sketch(spark)
     got = {(r.artist, r.title): r.plays for r in heavy_tracks(plays, 0.02).collect()}
     assert got.keys() == {("A" if i else None, str(i)) for i in range(0, 40, 2)}
     assert all(10_000 <= n <= 10_500 for n in got.values())
+
+
+def test_the_current_catalog_merges_only_newer_snapshots(spark, tmp_path):
+    schema = f"{CATALOG}, date date, year int, month int, day int"
+    day = lambda n: (dt.date(2026, 1, n), 2026, 1, n)
+    rows = [("T", "A", "rock", 1, *day(1)), ("T", "A", "jazz", 1, *day(2))]
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "current")
+
+    def merged(rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{tables}/catalog.parquet")
+        return [(r.genre, r.updated.day) for r in catalog_plans.upsert_catalog(spark, tables, out).collect()]
+
+    assert merged(rows) == [("jazz", 2)]
+    # the stored days are not merged again: their rows, changed here, have no effect
+    assert merged([("T", "A", "changed", 1, *day(1)), ("U", "A", "changed", 1, *day(2)), ("V", "A", "pop", 1, *day(3))]) in ([("jazz", 2), ("pop", 3)], [("pop", 3), ("jazz", 2)])
+
+
+def test_a_rerun_of_the_stored_log_reports_changes_nothing(spark, sf01, tmp_path):
+    first, again = (sorted(map(repr, jobs.reports_from_stored_log(spark, sf01, out=str(tmp_path)).collect())) for _ in range(2))
+    assert first == again and first
+    weekly = filter_period(read_play_log(spark, f"{tmp_path}/listens"), "weekly", "2026-01-31")
+    plan = weekly._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "2026-01-24" in plan

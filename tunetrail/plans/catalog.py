@@ -19,6 +19,8 @@ from tunetrail.operators import pages, spelling
 from tunetrail.plans.sql import duck_fold
 from tunetrail.sources import (
     checkpoint_bounds,
+    format_day,
+    path_exists,
     read_catalog,
     read_state_day,
     read_table,
@@ -27,7 +29,6 @@ from tunetrail.sources import (
     write_catalog,
 )
 from tunetrail.sources import write_checkpoint as store_checkpoint
-from tunetrail.sources.checkpoint import format_day
 
 # Default run day of an ingestion: the day after the fetched window.
 INGEST_DAY = "2026-01-31"
@@ -104,21 +105,22 @@ def catalog_changes(
 
 
 def upsert_catalog(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Merges every snapshot in date order into a stored current catalog.
+    """Merges the snapshots that are newer than the stored current catalog into it, in date order.
 
-    Each merge reads the stored table and writes a new version of it, so the
-    lineage stays one merge long however many days are merged.
+    Each merge reads the stored table and writes its next version, named for the
+    snapshot's day. A later call starts from the last version and merges only
+    the days after it.
     """
     target = out or run_dir(spark, "current_catalog")
     legacy = read_table(spark, tables_dir, "catalog")
     days = sorted(r["date"] for r in legacy.select("date").distinct().collect())
     schema = "title string, artist string, genre string, duration long, lookup_ok boolean, updated date"
-    current = None
-    for version, day in enumerate(days):
+    stored = [n for n, day in enumerate(days) if path_exists(spark, f"{target}/version={day}/_SUCCESS")]
+    current = spark.read.schema(schema).parquet(f"{target}/version={days[stored[-1]]}") if stored else None
+    for day in days[stored[-1] + 1 if stored else 0 :]:
         snapshot = cat.repair_snapshot(legacy.filter(F.col("date") == F.lit(day)))
-        merged = cat.merge_snapshot(current, snapshot, day)
-        path = f"{target}/version={version}"
-        merged.write.mode("overwrite").parquet(path)
+        path = f"{target}/version={day}"
+        cat.merge_snapshot(current, snapshot, day).write.mode("overwrite").parquet(path)
         current = spark.read.schema(schema).parquet(path)
     if current is None:
         return spark.createDataFrame([], schema)

@@ -8,6 +8,7 @@ from tunetrail.sources.checkpoint import (
     write_checkpoint,
 )
 from tunetrail.sources.sinks import (
+    append_plays,
     read_report,
     write_catalog,
     write_listens,
@@ -15,15 +16,17 @@ from tunetrail.sources.sinks import (
     write_sessions,
 )
 from tunetrail.sources.storage import path_exists, reliable_checkpoint, run_dir, shared_dir
-from tunetrail.sources.tables import read_catalog, read_listens, read_table
+from tunetrail.sources.tables import read_catalog, read_listens, read_play_log, read_table
 
 __all__ = [
+    "append_plays",
     "checkpoint_bounds",
     "format_day",
     "path_exists",
     "read_catalog",
     "read_checkpoint",
     "read_listens",
+    "read_play_log",
     "read_report",
     "read_state_day",
     "read_table",

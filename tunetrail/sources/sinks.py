@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.functions import parse_day, utc_date_parts
+from tunetrail.functions import parse_day, utc_date, utc_date_parts
 from tunetrail.sources import schemas
 
 # Pipe-delimited text that round-trips every value: no trimming, and quotes
@@ -57,6 +57,16 @@ def write_listens(
     writer.parquet(path)
 
 
+def append_plays(df: DataFrame, path: str, batch: int) -> None:
+    """Adds a batch of plays to a log by UTC date that keeps each batch's rows apart.
+
+    Writing a batch again replaces its own rows and no others.
+    """
+    plays = df.select("username", "artist", "title", "start_song", utc_date("start_song").alias("date"), F.lit(batch).cast("long").alias("batch"))
+    writer = plays.repartitionByRange("start_song").write.partitionBy("date", "batch").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def write_catalog(df: DataFrame, path: str, as_of: str | dt.date, mode: str = "replace") -> None:
     """Writes one dated catalog snapshot under year=/month=/day= of the run day."""
     d = parse_day(as_of)

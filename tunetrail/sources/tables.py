@@ -29,6 +29,11 @@ def read_listens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DATED_LISTENS).parquet(path)
 
 
+def read_play_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log written by append_plays, with the columns date and batch; filters on date open only those days."""
+    return spark.read.schema("username string, artist string, title string, start_song long, date date, batch long").parquet(path)
+
+
 def read_catalog(spark: SparkSession, path: str, day: str | dt.date) -> DataFrame:
     """The catalog snapshot of exactly one day, or no rows if there is none.
 
