@@ -144,7 +144,7 @@ def _merge(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     if not kept:
         return
     token, node, size = (np.concatenate([b.column(c).to_numpy() for b in kept]) for c in ("token", "node", "size"))
-    order = np.lexsort((mix(node.view(np.uint64) ^ token.view(np.uint64)), token))  # another order in each list
+    order = np.lexsort((node, size, token))  # one order for all lists, so that a group's lists give the same pairs
     token, node, size = token[order], node[order], size[order]
     new = np.r_[True, (token[1:] != token[:-1]) | (node[1:] != node[:-1])]  # copies in several batches
     token, node, size = token[new], node[new], size[new]
