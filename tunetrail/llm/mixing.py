@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetrail.llm.tokens import mix, row_steps, text_bytes, word_bounds
+from tunetrail.sources.storage import reliable_checkpoint
 
 #: Parts that a source's documents are laid out in, so that no task holds a whole source.
 PARTS = 4096
@@ -116,15 +117,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     table of sources, which has one row for each.
     """
     spark = docs.sparkSession
-    docs = with_sizes(docs.drop("source_size", "target", "takes", "rank", "ordinal", "row"))
-    targets = source_targets(docs.select("source", "size"), weights, most)
+    docs = docs.drop("size", "source_size", "target", "takes", "rank", "ordinal", "row")
+    docs = docs.withColumns({"ordinal": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "row": F.xxhash64("doc_id", "text")})
+    # words are counted once; everything below but the last join works on these few numbers
+    keys = reliable_checkpoint(spark, with_sizes(docs.select("source", "ordinal", "row", "text")).drop("text"))
+    targets = source_targets(keys, weights, most)
     sources = targets.toPandas()
     named = F.broadcast(spark.createDataFrame([tuple(r) for r in sources.itertuples(index=False)], "rank int, source string, source_size long, target double").withColumnRenamed("source", "name"))
-    docs = (
-        docs.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        .withColumn("ordinal", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)))
-        .withColumn("row", F.xxhash64("doc_id", "text"))
-    )
+    keys = keys.join(named, F.col("source").eqNullSafe(F.col("name"))).groupBy("rank", "source_size", "target", "ordinal", "row", "size").agg(F.count("*").alias("copies"))
     n_blocks = np.ceil(sources.sort_values("rank")["source_size"].to_numpy(np.float64) / block).astype(np.int64)
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     taken = slots.mapInPandas(take, TAKES).groupBy("rank", "block").agg(F.sum("times").alias("times"))
     last = F.floor((F.col("start") + F.col("size") - 1) / block)
     pieces = (
-        _lay_out(docs.where("size > 0").groupBy("rank", "ordinal", "row", "size").agg(F.count("*").alias("copies")))
+        _lay_out(keys.where("size > 0").drop("source_size", "target"))
         .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), last)))
         .join(taken.hint("merge"), ["rank", "block"])  # far larger than its plan's estimate, which Spark would broadcast
         .withColumn("from", F.greatest(F.col("start"), F.col("block") * block))
@@ -149,7 +149,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     )
     piece = F.struct((F.col("from") - F.col("start")).alias("start"), "length", "times")
     takes = pieces.groupBy("rank", "ordinal", "row").agg(F.sort_array(F.collect_list(piece)).alias("takes"))
-    return docs.join(takes, ["rank", "ordinal", "row"], "left").drop("rank", "ordinal", "row")
+    found = keys.drop("copies").join(takes, ["rank", "ordinal", "row"], "left")
+    docs = docs.join(named.select("rank", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    return docs.join(found, ["rank", "ordinal", "row"]).drop("rank", "ordinal", "row")
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
