@@ -37,7 +37,7 @@ STEMS = range(4, 7)
 #: Words that a negation or an announced intent reaches ahead.
 REACH = 3
 #: Words whose tag a worker remembers; then it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
 
