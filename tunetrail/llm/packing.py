@@ -9,6 +9,7 @@ empty are opened again and packed by fewer tasks in the next.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -17,13 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words whose ids a Python worker remembers; then it starts anew.
+from tunetrail.llm.tokens import row_steps
+
+#: Words whose ids a Python worker remembers; those not met for longest go first.
 REMEMBERED_WORDS = 1_000_000
+#: Characters that may part words while they are learned; the first with a token of its own does.
+MARKS = "■●|^~"
+#: Latin letters (but İ, which turns into two characters in lower case) and a punctuation mark.
+WORD_AND_MARK = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[.,;:!?]")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never looks across white space.
+    """Token ids of whole texts from a tokenizer that looks neither across white space nor from letters to a punctuation mark.
 
     Texts repeat their words far more often than they bring new ones, so each
     word is tokenized once and remembered as little-endian 32-bit ids.
@@ -34,29 +41,58 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark, self.mark_id = next((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.mark = next(c for c in MARKS if len(self._encode(c)) == 1)
+        self.mark_id = self._encode(self.mark)[0]
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known, new = {}, list(dict.fromkeys(words))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        # 0x1C to 0x1F are white space to Python, but not to the tokenizer
+        split = [None if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
+        met = set().union(*filter(None, split))
+        new = [w for w in met if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_WORDS // 2:
+            self.known, self.older, new = {}, self.known, list(met)
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.older]
+        ended = [w for w in new if WORD_AND_MARK.fullmatch(w)]
+        parts = {part for w in ended for part in (w[:-1], w[-1])}
+        self._learn([w for w in parts.union(new).difference(ended) if w not in self.known])
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
+        for text, words in zip(texts, split, strict=True):
+            yield self._encode(text).tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenize many words in one call, kept apart by a special token that none of them holds."""
-        plain = [w for w in words if "<|" not in w]
-        for at in range(0, len(plain), 1000):
-            some = plain[at : at + 1000]
-            ids = np.array(self.tokenizer.encode(self.mark.join(some), add_special_tokens=False).ids, "<u4")
-            self.known.update(zip(some, (part[min(i, 1) :].tobytes() for i, part in enumerate(np.split(ids, np.flatnonzero(ids == self.mark_id)))), strict=True))
-        for word in set(words) - set(plain):
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        """Tokenize many words in one call: letters alone end where a token ends a word, others at a mark between them."""
+        letters = [w for w in words if w.isalpha()]
+        mixed = [w for w in words if not w.isalpha() and "<|" not in w and self.mark not in w]
+        for at in range(0, len(letters), 1000):
+            some = letters[at : at + 1000]
+            ids = self._encode(" ".join(some))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                self._remember(some, ids, np.r_[0, ends[:-1]], ends)
+            else:  # letters that the tokenizer parts
+                mixed += some
+        for at in range(0, len(mixed), 1000):
+            some = mixed[at : at + 1000]
+            ids = self._encode(f" {self.mark} ".join([*some, ""]))
+            ends = np.flatnonzero(ids == self.mark_id)
+            self._remember(some, ids, np.r_[0, ends[:-1] + 1], ends)
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self._encode(word).tobytes()
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        found = ids.tobytes()
+        self.known.update((w, found[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -75,11 +111,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_i
         ids_of, end = _TOKENIZERS[tokenizer].ids, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = ids_of(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))
+            for step in row_steps(batch):
+                texts = [text or "" for text in step.column("text").to_pylist()]
+                for doc_id, ids in zip(step.column("doc_id").to_pylist(), ids_of(texts), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
