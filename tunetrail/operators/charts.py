@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.functions import epoch_of, parse_day, utc_date
-from tunetrail.operators.periods import filter_period
+from tunetrail.operators.periods import PERIOD_DAYS, filter_period
 
 
 def chart_order() -> list:
@@ -93,6 +93,42 @@ def weekly_charts(listens: DataFrame, first: str | dt.date, last: str | dt.date,
     return ranked.select("as_of", F.col("rank").cast("int"), "artist", "title", "count")
 
 
+def period_charts(listens: DataFrame, first: str | dt.date, last: str | dt.date, k: int = 20) -> DataFrame:
+    """The chart of every report period for every run date in [first, last]: as_of, period, rank, artist, title, count.
+
+    Plays are counted once per (day, track). All-time totals only ever grow, so
+    a track whose final total is below the k-th place at the first run date is
+    in no all-time chart and is left out before totals are spread over dates.
+    """
+    start, end = parse_day(first), parse_day(last)
+    daily = listens.filter(F.col("start_song") < epoch_of(end)).groupBy(utc_date("start_song").alias("date"), "artist", "title").count()
+    rolling = {p: days for p, days in PERIOD_DAYS.items() if days is not None}
+    lengths = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.lit(days).alias("days")) for p, days in rolling.items()]))
+    recent = daily.filter(F.col("date") >= start - dt.timedelta(days=max(rolling.values()))).select("*", lengths.alias("p"))
+    recent = recent.select("p.period", "artist", "title", "count", F.greatest(F.date_add("date", 1), F.lit(start)).alias("since"), F.least(F.date_add("date", F.col("p.days")), F.lit(end)).alias("until"))
+    moving = _each_run_date(recent).groupBy("as_of", "period", "artist", "title").agg(F.sum("count").alias("count"))
+
+    leaders = top_tracks(track_play_counts(listens.filter(F.col("start_song") < epoch_of(start))), k).collect()
+    least = min(r["count"] for r in leaders) if len(leaders) == k else 0
+    track = Window.partitionBy("artist", "title")
+    days = daily.groupBy(F.greatest(F.date_add("date", 1), F.lit(start)).alias("since"), "artist", "title").agg(F.sum("count").alias("count"))
+    totals = days.withColumn("final", F.sum("count").over(track)).filter(F.col("final") >= least)
+    totals = totals.select(
+        F.lit("all").alias("period"), "artist", "title", "since",
+        F.sum("count").over(track.orderBy("since")).alias("count"),
+        F.coalesce(F.date_sub(F.lead("since").over(track.orderBy("since")), 1), F.lit(end)).alias("until"),
+    )
+    counts = moving.unionByName(_each_run_date(totals))
+    place = F.row_number().over(Window.partitionBy("as_of", "period").orderBy(*chart_order()))
+    return counts.withColumn("rank", place).filter(F.col("rank") <= k).select("as_of", "period", F.col("rank").cast("int"), "artist", "title", "count")
+
+
+def _each_run_date(spans: DataFrame) -> DataFrame:
+    """A row for each run date (as_of) from since to until."""
+    dates = F.sequence("since", "until", F.expr("interval 1 day"))
+    return spans.filter(F.col("since") <= F.col("until")).select(F.explode(dates).alias("as_of"), "period", "artist", "title", "count")
+
+
 def user_top_tracks(listens: DataFrame, k: int = 5) -> DataFrame:
     """Each listener's k most played exact (artist, title) of all time."""
     plays = listens.groupBy("username", "artist", "title").agg(F.count("*").alias("plays"))
