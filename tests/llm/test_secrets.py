@@ -39,6 +39,16 @@ def test_odd_texts(spark):
     assert [r.spans for r in got] == [_base(t) for t in texts]
 
 
+def test_letters_whose_other_case_is_in_ascii(spark):
+    texts = ["paſſword=12345678", "to\u212aen: abcdefgh1", "apİ_key=ıſ345678", "SECRET='abc\u212adefg'", "ſecret=1234567", "paßword=12345678"]
+    either_case = KINDS | {"assign": (re.compile(KINDS["assign"][0].pattern, re.I), 2, 8)}
+    expected = [",".join(f"{name}:{m.start()}:{m.end()}" for name, (pattern, group, least) in either_case.items() for m in pattern.finditer(t) if len(m[group]) >= least) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_secrets(docs).orderBy("doc_id").select(written_spans(F.col("base")).alias("spans")).collect()
+    assert [r.spans for r in got] == expected
+    assert [bool(e) for e in expected] == [True, True, True, True, False, False]
+
+
 def test_random_strings_are_told_from_names(spark):
     rng = random.Random(4)
     keys = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(100)] + [hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(20)]
