@@ -78,6 +78,14 @@ def test_play_stream_counts_and_dedup_across_arrivals(spark):
     )
 
 
+def test_small_files_share_a_batch(spark):
+    source, root = tempfile.mkdtemp(prefix="plays-"), tempfile.mkdtemp(prefix="counts-")
+    for name in "abc":
+        _land(spark, [("u", "A", name, 10)], LISTENS, source, name)
+    assert streams.stream_track_counts(spark, source, root).count() == 3
+    assert [r.batch for r in spark.read.parquet(f"{root}/counts").select("batch").distinct().collect()] == [0]
+
+
 def test_taste_clusters_cover_every_matched_listener(spark, sf01):
     clusters = models.listener_taste_clusters(spark, sf01, k=4)
     rows = clusters.collect()
