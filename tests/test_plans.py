@@ -8,10 +8,16 @@ import os
 import tempfile
 
 from tunetrail.operators import catalog as cat
-from tunetrail.plans import catalog, charts, sessions
+from tunetrail.operators.charts import period_charts, weekly_charts
+from tunetrail.plans import catalog, charts, graph, listeners, sessions
 from tunetrail.sources import read_catalog, read_table, write_catalog
 
 
+def shuffled_by(df, *names: str) -> bool:
+    """Whether the plan deals rows by all of these columns together."""
+    return any("hashpartitioning" in line and all(f"{name}#" in line for name in names) for line in plan(df).splitlines())
+
+
 def plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -61,3 +67,8 @@ def test_sessions_read_the_play_log_once(spark, sf01):
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert final.count("listens.parquet") == 1 and "ReusedExchange" in final
+
+
+def test_friends_tracks_are_added_up_where_the_track_is(spark, sf01):
+    df = graph.friend_top_tracks(spark, sf01)
+    assert shuffled_by(df, "artist", "title") and not shuffled_by(df, "owner", "artist", "title")
