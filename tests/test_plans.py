@@ -77,3 +77,8 @@ def test_friends_tracks_are_added_up_where_the_track_is(spark, sf01):
 def test_daily_counts_spread_over_run_dates_without_a_shuffle(spark, sf01):
     df = period_charts(read_table(spark, sf01, "listens"), "2026-01-20", "2026-01-24")
     assert shuffled_by(df, "as_of", "period") and not shuffled_by(df, "as_of", "artist")
+
+
+def test_backfilled_charts_spread_counts_without_a_shuffle(spark, sf01):
+    df = weekly_charts(read_table(spark, sf01, "listens"), "2026-01-20", "2026-01-24")
+    assert shuffled_by(df, "as_of") and not shuffled_by(df, "as_of", "artist")
