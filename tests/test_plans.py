@@ -82,3 +82,9 @@ def test_daily_counts_spread_over_run_dates_without_a_shuffle(spark, sf01):
 def test_backfilled_charts_spread_counts_without_a_shuffle(spark, sf01):
     df = weekly_charts(read_table(spark, sf01, "listens"), "2026-01-20", "2026-01-24")
     assert shuffled_by(df, "as_of") and not shuffled_by(df, "as_of", "artist")
+
+
+def test_sessions_drop_repeats_without_a_shuffle_of_their_own(spark, sf01):
+    for query in (sessions.listening_sessions, sessions.skip_rate, sessions.repeat_listens):
+        df = query(spark, sf01)
+        assert shuffled_by(df, "username", "bucket") and not shuffled_by(df, "username", "end_song")
