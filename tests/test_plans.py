@@ -88,3 +88,8 @@ def test_sessions_drop_repeats_without_a_shuffle_of_their_own(spark, sf01):
     for query in (sessions.listening_sessions, sessions.skip_rate, sessions.repeat_listens):
         df = query(spark, sf01)
         assert shuffled_by(df, "username", "bucket") and not shuffled_by(df, "username", "end_song")
+
+
+def test_running_plays_are_dealt_by_slice_once(spark, sf01):
+    df = listeners.simultaneous_plays(spark, sf01)
+    assert shuffled_by(df, "username", "slice") and not shuffled_by(df, "username", "at")

@@ -24,13 +24,14 @@ def simultaneous_plays(intervals: DataFrame, slice_seconds: int = SLICE_SECONDS)
         F.struct(F.col("start_song").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("end_song").alias("at"), F.lit(-1).alias("change")),
     ))
-    moments = intervals.select("username", changes).groupBy("username", "at").agg(
-        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
-    )
     at, group = F.col("at"), ["username", "slice"]
-    moments = moments.withColumn("slice", ((at - F.pmod(at, F.lit(slice_seconds))) / slice_seconds).cast("long"))
+    moments = intervals.select("username", changes).withColumn("slice", ((at - F.pmod(at, F.lit(slice_seconds))) / slice_seconds).cast("long"))
     # stated so that both branches of the join are alike and share the plays' shuffle
     moments = moments.filter(F.col("slice").isNotNull())
+    # dealt by slice first, so that adding up, the running sum and the join need no further shuffle
+    moments = moments.repartition(*group).groupBy(*group, "at").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
+    )
     inside = Window.partitionBy(*group).orderBy("at")
     moments = moments.withColumns({"running": F.sum("change").over(inside), "next_at": F.lead("at").over(inside)})
 
