@@ -55,3 +55,10 @@ def test_a_shared_artist_or_title_alone_is_no_candidate(spark):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan()
     assert "CartesianProduct" not in plan.toString() and "BroadcastNestedLoopJoin" not in plan.toString()
+
+
+def test_pieces_of_known_tracks_are_not_broadcast(spark):
+    """They take many times the room of the table that they come from, which grows with the catalog."""
+    tracks = spark.createDataFrame([("some artist", "some title")], "artist string, title string")
+    plan = suggest_matches(tracks, tracks)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [piece" in plan

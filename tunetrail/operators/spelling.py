@@ -65,7 +65,9 @@ def suggest_matches(plays: DataFrame, track_info: DataFrame, max_distance: int =
     searched = missing.select(*KEY).distinct().select(*KEY, _track_pieces(searched_pieces, max_distance).alias("piece"))
     stored = known.select(*[F.col(k).alias(f"known_{k}") for k in KEY], "artist", "title", _track_pieces(stored_pieces, max_distance).alias("piece"))
     apart = [F.levenshtein(k, f"known_{k}", max_distance) for k in KEY]
-    near = searched.join(stored, "piece").withColumns(dict(zip(("a", "t"), apart, strict=True)))
+    # Each known track has several pieces, many times the size that its table is judged by
+    # when Spark looks for a side to broadcast; so both sides are shuffled.
+    near = searched.join(stored.hint("merge"), "piece").withColumns(dict(zip(("a", "t"), apart, strict=True)))
     near = near.where((F.col("a") >= 0) & (F.col("t") >= 0) & (F.col("a") + F.col("t") <= max_distance))
     best = near.groupBy(*KEY).agg(F.min(F.struct((F.col("a") + F.col("t")).alias("distance"), "artist", "title")).alias("best"))
     return missing.join(best, KEY).select(
