@@ -6,12 +6,12 @@ track's topic (by default its folded artist). The prior keeps popular tracks
 in reach: a large prior gives plain popularity, a small one favours the
 listener's own topics.
 
-The top k is exact without scoring every listener against every track:
-within one topic the score order is the popularity order, so a listener can
-only need the first k + h tracks of a topic's ranked list, h being how many
-of that list's tracks the listener already played. Those positions are
-generated per (listener, topic) and joined to the ranked lists on
-(topic, position), which keeps the work linear in the listeners' histories.
+The top k is exact without scoring every listener against every track. The
+k most popular tracks that a listener did not play give a score that the top k
+must reach. Within one topic the score order is the popularity order, so a
+topic whose most popular unheard track falls short of that score is left out
+whole, and of the others only the first k unheard tracks count. Tracks and
+topics are numbered once, and histories are shuffled as those numbers.
 """
 
 from __future__ import annotations
@@ -22,16 +22,73 @@ from pyspark.sql import functions as F
 from tunetrail.operators.catalog import KEY
 from tunetrail.operators.numbering import number_rows
 from tunetrail.operators.taste import played_keys
+from tunetrail.sources.storage import reliable_checkpoint, run_dir
 
 DEFAULT_PRIOR = 1.0
 
 
-def _ranked(candidates: DataFrame, by: list[str]) -> DataFrame:
-    """Candidates numbered by popularity (`pos`) within each group of `by`, or overall."""
-    order = [F.desc("total"), *[F.asc(c) for c in KEY]]
-    if not by:
-        return number_rows(candidates, order)
-    return candidates.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to the shared folder and read back, for rows that are used several times."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _numbered_tracks(plays: DataFrame, min_listeners: int, topics: DataFrame | None) -> DataFrame:
+    """Every played track with its topic's number; candidates also with total, pos and place.
+
+    pos is the place by popularity among all candidates, place the one within
+    the topic. A topic's number is the pos of its first candidate, so topics
+    without candidates have none.
+    """
+    stats = plays.groupBy(*KEY).agg(F.count("*").alias("listeners"), F.sum("plays").alias("total"))
+    candidates = stats.filter(F.col("listeners") >= min_listeners).select(*KEY, "total")
+    ranked = number_rows(candidates, [F.desc("total"), *[F.asc(c) for c in KEY]])
+    tracks = stats.select(*KEY).withColumn("topic", F.col("artist_key")) if topics is None else stats.select(*KEY).join(topics.select(*KEY, "topic"), KEY, "left")
+    topic = Window.partitionBy("topic").orderBy(F.asc_nulls_last("pos"))
+    tracks = tracks.join(ranked, KEY, "left").withColumns({"place": F.row_number().over(topic), "first": F.first("pos").over(topic)})
+    tracks = tracks.select(
+        *KEY, "total", "pos", F.when(F.col("topic").isNotNull(), F.col("first")).alias("topic"), F.when(F.col("pos").isNotNull(), F.col("place")).alias("place")
+    )
+    return reliable_checkpoint(plays.sparkSession, tracks)
+
+
+def _first_unheard(heard: DataFrame, k: int) -> DataFrame:
+    """(username, pos): the first k places missing from each listener's; each has a row with pos 0."""
+    w = Window.partitionBy("username").orderBy("pos")
+    gaps = heard.select("username", "pos", (F.col("pos") - F.row_number().over(w) + 1).alias("missing"), F.lead("pos").over(w).alias("next"))
+    last = F.least(F.col("next") - 1, F.col("pos") + k - F.col("missing"))
+    return gaps.filter(last > F.col("pos")).select("username", F.explode(F.sequence(F.col("pos") + 1, last)).alias("pos"))
+
+
+def _contenders(heard: DataFrame, listeners: DataFrame, tracks: DataFrame, k: int, prior: float) -> DataFrame:
+    """(username, pos, score) of unheard tracks, the top k of each listener among them.
+
+    heard has a row for each listener and played track: plays, user_plays and
+    the track's topic, place and pos.
+    """
+    ranked = tracks.filter(F.col("pos").isNotNull())
+    known = heard.filter(F.col("pos").isNotNull()).select("username", "pos")
+    start = listeners.select("username", F.lit(0).cast("long").alias("pos"))
+    popular = _first_unheard(known.unionByName(start), k).join(ranked.select("pos", "total"), "pos")
+    popular = popular.select("username", "pos", (F.lit(prior) * F.col("total")).alias("score"))
+    # With fewer than k such tracks every unheard one is wanted.
+    least = popular.groupBy("username").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+
+    in_order = F.row_number().over(Window.partitionBy("username", "topic").orderBy(F.asc_nulls_last("place")))
+    tastes = heard.filter(F.col("topic").isNotNull()).withColumn("nth", in_order).groupBy("username", "topic").agg(
+        (F.sum("plays") / F.first("user_plays")).alias("affinity"),
+        F.count("place").alias("h"),
+        (F.count_if(F.col("place") == F.col("nth")) + 1).cast("int").alias("place"),
+    )
+    placed = ranked.select("topic", "place", "pos", "total")
+    score = ((F.col("affinity") + F.lit(prior)) * F.col("total")).alias("score")
+    reaches = F.col("least").isNull() | (score >= F.col("least"))
+    wanted = tastes.join(placed, ["topic", "place"]).join(least, "username", "left").filter(reaches)
+    places = F.explode(F.sequence(F.col("place"), (F.col("h") + k).cast("int")))
+    personal = wanted.select("username", "topic", "affinity", "least", places.alias("place")).join(placed, ["topic", "place"]).filter(reaches)
+    personal = personal.select("username", "pos", score).join(known, ["username", "pos"], "left_anti")
+    return personal.unionByName(popular).groupBy("username", "pos").agg(F.max("score").alias("score"))
 
 
 def recommend_tracks(
@@ -48,47 +105,17 @@ def recommend_tracks(
     maps (artist_key, title_key) to a `topic`. Candidates are tracks with at
     least min_listeners distinct listeners.
     """
+    plays = _stored(plays.select("username", *KEY, "plays"), "track_plays")
     totals = plays.groupBy("username").agg(F.sum("plays").alias("user_plays"))
     eligible = totals.filter(F.col("user_plays") >= min_plays)
-    stats = plays.groupBy(*KEY).agg(F.count("*").alias("listeners"), F.sum("plays").alias("total"))
-    candidates = stats.filter(F.col("listeners") >= min_listeners).select(*KEY, "total")
-    topic_of = topics if topics is not None else plays.select(*KEY).distinct().withColumn("topic", F.col("artist_key"))
-    topic_of = topic_of.select(*KEY, "topic")
-
-    mine = plays.join(eligible.select("username", "user_plays"), "username")
-    affinity = (
-        mine.join(topic_of, KEY)
-        .groupBy("username", "topic")
-        .agg((F.sum("plays") / F.first("user_plays")).alias("affinity"))
-    )
-    heard = mine.select("username", *KEY).join(candidates.select(*KEY), KEY, "left_semi")
-    heard_in_topic = heard.join(topic_of, KEY).groupBy("username", "topic").agg(F.count("*").alias("h"))
-    heard_any = heard.groupBy("username").agg(F.count("*").alias("h"))
-
-    in_topic = _ranked(candidates.join(topic_of, KEY), ["topic"])
-    overall = _ranked(candidates, [])
-
-    wants = affinity.join(heard_in_topic, ["username", "topic"], "left").withColumn(
-        "pos", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("h"), F.lit(0))))
-    )
-    personal = wants.join(in_topic, ["topic", "pos"]).select(
-        "username", *KEY, "total", ((F.col("affinity") + F.lit(prior)) * F.col("total")).alias("score")
-    )
-    fill = eligible.select("username").join(heard_any, "username", "left").withColumn(
-        "pos", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("h"), F.lit(0)).cast("int")))
-    )
-    general = fill.join(overall, "pos").select(
-        "username", *KEY, "total", (F.lit(prior) * F.col("total")).alias("score")
-    )
-    scored = (
-        personal.unionByName(general)
-        .join(heard, ["username", *KEY], "left_anti")
-        .groupBy("username", *KEY)
-        .agg(F.max("score").alias("score"), F.max("total").alias("total"))
-    )
-    w = Window.partitionBy("username").orderBy(F.desc("score"), F.desc("total"), *[F.asc(c) for c in KEY])
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("username", F.col("rank").cast("int"), *KEY)
+    tracks = _numbered_tracks(plays, min_listeners, topics)
+    heard = plays.join(eligible, "username").join(tracks.drop("total"), KEY)
+    heard = _stored(heard.select("username", "plays", "user_plays", "topic", "place", "pos"), "heard_tracks")
+
+    # Places in popularity settle ties: they follow the total, then the names.
+    w = Window.partitionBy("username").orderBy(F.desc("score"), "pos")
+    best = _contenders(heard, eligible, tracks, k, prior).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return best.join(tracks.filter(F.col("pos").isNotNull()).select("pos", *KEY), "pos").select("username", F.col("rank").cast("int"), *KEY)
 
 
 def popular_unheard(plays: DataFrame, k: int = 10, min_plays: int = 20, min_listeners: int = 5) -> DataFrame:
