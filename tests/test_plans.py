@@ -9,6 +9,7 @@ import tempfile
 
 from tunetrail.operators import catalog as cat
 from tunetrail.operators.charts import period_charts, weekly_charts
+from tunetrail.operators.playlog import dedup_plays
 from tunetrail.plans import catalog, charts, graph, listeners, sessions
 from tunetrail.sources import read_catalog, read_table, write_catalog
 
@@ -93,3 +94,8 @@ def test_sessions_drop_repeats_without_a_shuffle_of_their_own(spark, sf01):
 def test_running_plays_are_dealt_by_slice_once(spark, sf01):
     df = listeners.simultaneous_plays(spark, sf01)
     assert shuffled_by(df, "username", "slice") and not shuffled_by(df, "username", "at")
+
+
+def test_repeats_in_the_log_are_dropped_where_they_are_written(spark, sf01):
+    text = plan(dedup_plays(read_table(spark, sf01, "listens"), by_time=True))
+    assert "rangepartitioning(start_song" in text and "hashpartitioning" not in text
