@@ -22,18 +22,11 @@ from pyspark.sql import functions as F
 from tunetrail.operators.catalog import KEY
 from tunetrail.operators.numbering import number_rows
 from tunetrail.operators.taste import played_keys
-from tunetrail.sources.storage import reliable_checkpoint, run_dir
+from tunetrail.sources.storage import reliable_checkpoint, stored
 
 DEFAULT_PRIOR = 1.0
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """df written to the shared folder and read back, for rows that are used several times."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _numbered_tracks(plays: DataFrame, min_listeners: int, topics: DataFrame | None) -> DataFrame:
     """Every played track with its topic's number; candidates also with total, pos and place.
 
@@ -105,12 +98,12 @@ def recommend_tracks(
     maps (artist_key, title_key) to a `topic`. Candidates are tracks with at
     least min_listeners distinct listeners.
     """
-    plays = _stored(plays.select("username", *KEY, "plays"), "track_plays")
+    plays = stored(plays.select("username", *KEY, "plays"), "track_plays")
     totals = plays.groupBy("username").agg(F.sum("plays").alias("user_plays"))
     eligible = totals.filter(F.col("user_plays") >= min_plays)
     tracks = _numbered_tracks(plays, min_listeners, topics)
     heard = plays.join(eligible, "username").join(tracks.drop("total"), KEY)
-    heard = _stored(heard.select("username", "plays", "user_plays", "topic", "place", "pos"), "heard_tracks")
+    heard = stored(heard.select("username", "plays", "user_plays", "topic", "place", "pos"), "heard_tracks")
 
     # Places in popularity settle ties: they follow the total, then the names.
     w = Window.partitionBy("username").orderBy(F.desc("score"), "pos")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.operators.catalog import KEY, with_keys
+from tunetrail.sources.storage import stored
 
 
 def tag_labels(track_info: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def predict_genres(plays: DataFrame, labels: DataFrame, targets: DataFrame) -> D
 def infer_missing_genres(listens: DataFrame, track_info: DataFrame) -> DataFrame:
     """Genres for played tracks with no usable tags (no metadata row, or none with tags)."""
     labels = tag_labels(track_info)
-    plays = played_keys(listens)
+    plays = stored(played_keys(listens), "track_plays")
     targets = plays.select(*KEY).distinct().join(labels.select(*KEY), KEY, "left_anti")
     return predict_genres(plays, labels, targets)
 
