@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions import fold
 from tunetrail.operators.playlog import dedup_plays
+from tunetrail.sources.storage import stored
 
 COUNTS = ["username", "artist_key"]
 
@@ -25,7 +26,7 @@ def friend_compatibility(friends: DataFrame, plays: DataFrame) -> DataFrame:
     artist: a listener with very many plays or followers is never sent along.
     """
     links = friends.select("username", "friend").distinct().filter("username <> friend")
-    profiles = artist_profiles(plays)
+    profiles = stored(artist_profiles(plays), "artist_profiles")
     users = profiles.groupBy("username").agg(F.count("*").alias("artists"), F.sqrt(F.sum(F.col("plays") * F.col("plays"))).alias("length"))
 
     ends = [F.least("username", "friend").alias("a"), F.greatest("username", "friend").alias("b")]
