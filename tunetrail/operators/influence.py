@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetrail.functions import SECONDS_PER_DAY, fold
-
-TRACK = ["artist_key", "title_key"]
+from tunetrail.functions import SECONDS_PER_DAY
+from tunetrail.operators.catalog import KEY, with_keys
+from tunetrail.operators.numbering import number_rows
+from tunetrail.sources.storage import stored
 
 
 def friend_links(friends: DataFrame) -> DataFrame:
@@ -40,10 +41,12 @@ def track_spread(friends: DataFrame, plays: DataFrame, days: int = 7) -> DataFra
     pairs of a follower and one of the user's tracks that the follower did not
     play before. They are counted as all pairs less the earlier plays, so only
     tracks that both play are ever joined. Of two linked users the one with fewer
-    tracks is sent to the other, who is spread by track.
+    tracks is sent to the other, who is spread by track. Tracks travel as numbers.
     """
-    named = plays.filter(F.col("artist").isNotNull() & F.col("title").isNotNull())
-    firsts = named.groupBy("username", fold("artist").alias("artist_key"), fold("title").alias("title_key")).agg(F.min("start_song").alias("first"))
+    named = with_keys(plays.filter(F.col("artist").isNotNull() & F.col("title").isNotNull()))
+    firsts = named.groupBy("username", *KEY).agg(F.min("start_song").alias("first"))
+    tracks = number_rows(named.select(*KEY).distinct(), [F.asc(c) for c in KEY], "track")
+    firsts = stored(firsts.join(tracks, KEY).select("username", "track", "first"), "first_plays")
     sizes = firsts.groupBy("username").agg(F.count("*").alias("tracks"))
 
     links = friend_links(friends).select(F.col("username").alias("follower"), F.col("friend").alias("username"))
@@ -56,9 +59,9 @@ def track_spread(friends: DataFrame, plays: DataFrame, days: int = 7) -> DataFra
         F.when(sends, F.col("follower")).otherwise(F.col("username")).alias("sender"),
         F.when(sends, F.col("username")).otherwise(F.col("follower")).alias("username"),
     )
-    sent = ends.join(firsts.select(F.col("username").alias("sender"), *TRACK, F.col("first").alias("sent")), "sender")
+    sent = ends.join(firsts.select(F.col("username").alias("sender"), "track", F.col("first").alias("sent")), "sender")
     later = F.when(F.col("sends"), F.col("sent") - F.col("first")).otherwise(F.col("first") - F.col("sent"))
-    shared = sent.join(firsts, ["username", *TRACK]).select(F.col("followed").alias("username"), later.alias("later"))
+    shared = sent.join(firsts, ["username", "track"]).select(F.col("followed").alias("username"), later.alias("later"))
     taken = shared.groupBy("username").agg(F.count_if(F.col("later") <= 0).alias("before"), F.count_if((F.col("later") > 0) & (F.col("later") <= days * SECONDS_PER_DAY)).alias("adoptions"))
 
     counted = followed.join(taken, "username", "left").select(
