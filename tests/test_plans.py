@@ -10,7 +10,7 @@ import tempfile
 from tunetrail.operators import catalog as cat
 from tunetrail.operators.charts import period_charts, weekly_charts
 from tunetrail.operators.playlog import dedup_plays
-from tunetrail.plans import catalog, charts, graph, listeners, sessions
+from tunetrail.plans import catalog, charts, graph, influence, listeners, models, sessions
 from tunetrail.sources import read_catalog, read_table, write_catalog
 
 
@@ -99,3 +99,8 @@ def test_running_plays_are_dealt_by_slice_once(spark, sf01):
 def test_repeats_in_the_log_are_dropped_where_they_are_written(spark, sf01):
     text = plan(dedup_plays(read_table(spark, sf01, "listens"), by_time=True))
     assert "rangepartitioning(start_song" in text and "hashpartitioning" not in text
+
+
+def test_histories_used_several_times_are_added_up_once(spark, sf01):
+    for query in (listeners.friend_compatibility, influence.track_spread, models.infer_missing_genres, models.listener_taste_clusters):
+        assert "listens.parquet" not in plan(query(spark, sf01))

@@ -9,6 +9,7 @@ from tunetrail.operators import genres, recommend, taste
 from tunetrail.plans.charts import REPORT_DAY
 from tunetrail.plans.genres import run_catalog
 from tunetrail.sources import read_table
+from tunetrail.sources.storage import stored
 
 
 def infer_missing_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +22,9 @@ def listener_taste_clusters(
 ) -> DataFrame:
     """Listeners grouped by k-means over their shares of all catalog genres."""
     shares = genres.genre_share_per_user(read_table(spark, tables_dir, "listens"), run_catalog(spark, tables_dir, as_of))
+    shares = stored(shares, "genre_shares")  # read for the names, the fit and the result
+    # The first centres follow from the order of the listeners, which must not depend on the files.
+    shares = shares.repartition("username").sortWithinPartitions("username")
     top = shares.groupBy("genre").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), "genre")
     names = [r["genre"] for r in top.collect()]
     return taste.taste_clusters(shares.select("username", "genre", "share"), names, k)
