@@ -7,11 +7,12 @@ import io
 import os
 import tempfile
 
+from tunetrail.functions import utc_date
 from tunetrail.operators import catalog as cat
 from tunetrail.operators.charts import period_charts, weekly_charts
-from tunetrail.operators.playlog import dedup_plays
+from tunetrail.operators.playlog import dedup_plays, merge_plays, on_days_of
 from tunetrail.plans import catalog, charts, graph, influence, listeners, models, sessions
-from tunetrail.sources import read_catalog, read_table, write_catalog
+from tunetrail.sources import read_catalog, read_table, schemas, write_catalog, write_listens
 
 
 def shuffled_by(df, *names: str) -> bool:
@@ -101,6 +102,24 @@ def test_repeats_in_the_log_are_dropped_where_they_are_written(spark, sf01):
     assert "rangepartitioning(start_song" in text and "hashpartitioning" not in text
 
 
+def test_stored_days_are_found_without_a_shuffle_of_the_log(spark, tmp_path):
+    log = str(tmp_path / "log")
+    old = spark.createDataFrame([("a", "A", "x", 0), ("a", "A", "x", 86400), ("b", "B", "y", 86401)], schemas.LISTENS)
+    write_listens(old, log)
+    new = spark.createDataFrame([("c", "C", "z", 90000), ("c", "C", "z", 90001)], schemas.LISTENS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = spark.read.schema(schemas.DATED_LISTENS).parquet(log)
+        found = on_days_of(stored, new.select(utc_date("start_song").alias("date")))
+        assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
+        assert sorted(r.start_song for r in found.collect()) == [86400, 86401]
+        merge_plays(spark, log, new)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.start_song for r in spark.read.schema(schemas.DATED_LISTENS).parquet(log).collect()) == [0, 86400, 86401, 90000, 90001]
+
+
 def test_histories_used_several_times_are_added_up_once(spark, sf01):
     for query in (listeners.friend_compatibility, influence.track_spread, models.infer_missing_genres, models.listener_taste_clusters):
         assert "listens.parquet" not in plan(query(spark, sf01))
