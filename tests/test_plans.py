@@ -11,7 +11,7 @@ from tunetrail.functions import utc_date
 from tunetrail.operators import catalog as cat
 from tunetrail.operators.charts import period_charts, weekly_charts
 from tunetrail.operators.playlog import dedup_plays, merge_plays, on_days_of
-from tunetrail.plans import catalog, charts, graph, influence, listeners, models, sessions
+from tunetrail.plans import catalog, charts, genres, graph, influence, listeners, models, sessions
 from tunetrail.sources import read_catalog, read_table, schemas, write_catalog, write_listens
 
 
@@ -92,6 +92,11 @@ def test_sessions_drop_repeats_without_a_shuffle_of_their_own(spark, sf01):
         assert shuffled_by(df, "username", "bucket") and not shuffled_by(df, "username", "end_song")
 
 
+def test_plays_meet_the_catalog_without_being_sorted(spark, sf01):
+    text = plan(genres.join_catalog(spark, sf01))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
+
+
 def test_running_plays_are_dealt_by_slice_once(spark, sf01):
     df = listeners.simultaneous_plays(spark, sf01)
     assert shuffled_by(df, "username", "slice") and not shuffled_by(df, "username", "at")
