@@ -97,6 +97,11 @@ def test_plays_meet_the_catalog_without_being_sorted(spark, sf01):
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
 
 
+def test_repeated_intervals_meet_by_listener_and_start(spark, sf01):
+    df = sessions.play_intervals(spark, sf01)
+    assert shuffled_by(df, "username", "start_song") and not shuffled_by(df, "username", "title")
+
+
 def test_running_plays_are_dealt_by_slice_once(spark, sf01):
     df = listeners.simultaneous_plays(spark, sf01)
     assert shuffled_by(df, "username", "slice") and not shuffled_by(df, "username", "at")
