@@ -102,6 +102,12 @@ def test_repeated_intervals_meet_by_listener_and_start(spark, sf01):
     assert shuffled_by(df, "username", "start_song") and not shuffled_by(df, "username", "title")
 
 
+def test_ends_of_plays_are_worked_out_after_the_shuffle(spark, sf01):
+    lines = plan(sessions.listening_sessions(spark, sf01)).splitlines()
+    dealt = [lines[i - 1] for i, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning(username#") and "bucket#" in line and "REPARTITION" in line]
+    assert dealt and not any("end_song" in line for line in dealt)
+
+
 def test_running_plays_are_dealt_by_slice_once(spark, sf01):
     df = listeners.simultaneous_plays(spark, sf01)
     assert shuffled_by(df, "username", "slice") and not shuffled_by(df, "username", "at")
