@@ -108,6 +108,11 @@ def test_ends_of_plays_are_worked_out_after_the_shuffle(spark, sf01):
     assert dealt and not any("end_song" in line for line in dealt)
 
 
+def test_pairs_of_tracks_are_counted_by_number(spark, sf01):
+    df = sessions.co_listened_tracks(spark, sf01)
+    assert shuffled_by(df, "a", "b") and not shuffled_by(df, "artist_a", "title_a")
+
+
 def test_running_plays_are_dealt_by_slice_once(spark, sf01):
     df = listeners.simultaneous_plays(spark, sf01)
     assert shuffled_by(df, "username", "slice") and not shuffled_by(df, "username", "at")
